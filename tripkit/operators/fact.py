@@ -9,7 +9,7 @@ which is what loading every batch year once in ascending order leaves behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.keys import row_key
@@ -74,26 +74,47 @@ def dedupe_staged(staged: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(staged: DataFrame, batch_col: str = "batch_year") -> DataFrame:
-    """Rows of the first batch that delivered each key, all copies kept.
+def key_parts() -> list[Column]:
+    """Columns equal exactly when two area-filtered rows have equal row keys.
 
-    The first batch per key is a partially aggregated ``min`` (only key and
-    batch cross the shuffle); a left semi-join on (key, batch) then keeps
-    the matching rows. A hot key is split across tasks by AQE's skew-join
-    handling rather than sorted into one window partition.
+    The key digests the start text, end text and latitude text, joined
+    without a separator, each time 26 characters or empty when NULL. For rows
+    with a latitude (every row that passed the area filter) the joined texts
+    are equal exactly when the non-NULL times, in order, and the latitude
+    are equal; so (first non-NULL time, end time when both are set,
+    latitude) compared NULL-safe identifies the key without formatting or
+    hashing every row.
     """
-    first = staged.groupBy("unique_row_id").agg(F.min(batch_col).alias(batch_col))
-    return staged.join(first, ["unique_row_id", batch_col], "left_semi")
+    both = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    return [
+        F.coalesce(F.col("started_at"), F.col("ended_at")).alias("_k1"),
+        F.when(both, F.col("ended_at")).alias("_k2"),
+        F.col("start_lat").alias("_k3"),
+    ]
+
+
+def first_deliveries(rows: DataFrame, batch_col: str = "batch_year") -> DataFrame:
+    """Rows of the first batch that delivered each row key, all copies kept.
+
+    ``rows`` are area-filtered lake rows. The first batch per key is a
+    partially aggregated ``min`` (only the key parts and batch cross the
+    shuffle); a left semi-join on (key, batch) keeps the matching rows. A hot
+    key is split across tasks by AQE's skew-join handling rather than sorted
+    into one window partition.
+    """
+    keyed = rows.select("*", *key_parts())
+    names = ["_k1", "_k2", "_k3"]
+    first = keyed.groupBy(*names).agg(F.min(batch_col).alias("_first"))
+    first = first.select(*[F.col(n).alias(f"_f{n}") for n in names], "_first")
+    cond = [F.col(n).eqNullSafe(F.col(f"_f{n}")) for n in names] + [F.col(batch_col) == F.col("_first")]
+    return keyed.join(first, cond, "left_semi").drop(*names)
 
 
 def fact_rows(lake_rows: DataFrame) -> DataFrame:
     """The fact table after loading every batch of ``lake_rows`` once, ascending."""
-    staged = stage(lake_rows, keep=("batch_year",))
-    return first_deliveries(staged).select(*FACT_COLUMNS)
+    return stage(first_deliveries(lake_rows)).select(*FACT_COLUMNS)
 
 
 def dedupe_fact_rows(lake_rows: DataFrame) -> DataFrame:
     """The fact table of the dedupe load: one row per distinct key."""
-    staged = stage(lake_rows, keep=("batch_year",))
-    return dedupe_staged(first_deliveries(staged).select(*FACT_COLUMNS)).select(*FACT_COLUMNS)
-
+    return dedupe_staged(stage(first_deliveries(lake_rows))).select(*FACT_COLUMNS)

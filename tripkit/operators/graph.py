@@ -13,20 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def station_nodes(fact: DataFrame) -> DataFrame:
+def station_pairs(fact: DataFrame) -> DataFrame:
+    """Trips per (start name, end name), NULL names included, checkpointed.
+
+    One grouped pass over the trips; nodes and edges of both algorithms are
+    derived from this table, whose size is bounded by the station pairs
+    rather than the trips.
+    """
+    return (
+        fact.groupBy(F.col("start_station_name").alias("src"), F.col("end_station_name").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint(eager=True)
+    )
+
+
+def station_nodes(pairs: DataFrame) -> DataFrame:
     """Distinct non-NULL start and end station names, as ``node``."""
-    starts = fact.select(F.col("start_station_name").alias("node"))
-    ends = fact.select(F.col("end_station_name").alias("node"))
+    starts = pairs.select(F.col("src").alias("node"))
+    ends = pairs.select(F.col("dst").alias("node"))
     return starts.union(ends).filter(F.col("node").isNotNull()).distinct()
 
 
-def route_weights(fact: DataFrame) -> DataFrame:
+def route_weights(pairs: DataFrame) -> DataFrame:
     """Trips per directed route (``src``, ``dst``), both names non-NULL."""
-    return (
-        fact.filter(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
-        .groupBy(F.col("start_station_name").alias("src"), F.col("end_station_name").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
+    return pairs.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds: int = 100) -> DataFrame:
@@ -37,20 +47,15 @@ def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds:
     on paths. Each round is two joins and a grouped ``min``; it stops when
     no label changes.
     """
+    grouped = station_pairs(fact)
     pairs = (
-        fact.filter(
-            F.col("start_station_name").isNotNull()
-            & F.col("end_station_name").isNotNull()
-            & (F.col("start_station_name") != F.col("end_station_name"))
-        )
-        .select(
-            F.least("start_station_name", "end_station_name").alias("a"),
-            F.greatest("start_station_name", "end_station_name").alias("b"),
-        )
+        route_weights(grouped)
+        .filter(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct()
     )
     edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
-    labels = station_nodes(fact).select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    labels = station_nodes(grouped).select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
         # Smallest label among a node's neighbours and itself.
         offers = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
@@ -70,35 +75,38 @@ def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds:
     return labels.join(sizes, "label").select(F.col("node").alias("station"), F.col("label").alias("component"), "size")
 
 
-def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """Trip-weighted PageRank of stations; ranks sum to 1.
 
     Every node starts at 1/N; each iteration a node passes its rank along
     its out-routes in proportion to their trips, the rank of nodes without
     out-routes is spread evenly over all nodes, and every node receives
-    (1 - damping)/N plus ``damping`` times what reaches it.
+    (1 - damping)/N plus ``damping`` times what reaches it. Each iteration's
+    ranks are checkpointed, so the next iteration (and its one-number
+    aggregate of dangling rank) reads a small table instead of replaying the
+    lineage.
     """
-    nodes = station_nodes(fact).checkpoint(eager=True)
+    grouped = station_pairs(fact)
+    nodes = station_nodes(grouped).checkpoint(eager=True)
     n = nodes.count()
-    routes = route_weights(fact)
+    routes = route_weights(grouped)
     out_weight = routes.groupBy("src").agg(F.sum("w").alias("out_w"))
     shares = routes.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint(
         eager=True
     )
-    has_out = out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).checkpoint(eager=True)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, iterations + 1):
-        flags = ranks.join(has_out, "node", "left")
-        dangling = flags.filter(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
+    sinks = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").checkpoint(eager=True)
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    for _ in range(iterations):
+        dangling = ranks.join(sinks, "node").agg(F.sum("rank")).first()[0] or 0.0
         received = (
             shares.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        ranks = nodes.join(received, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank")
+        ranks = (
+            nodes.join(received, "node", "left")
+            .select("node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+            .checkpoint(eager=True)
         )
-        if i % checkpoint_every == 0:
-            ranks = ranks.checkpoint(eager=True)
     return ranks.select(F.col("node").alias("station"), "rank")

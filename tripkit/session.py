@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripkit.schemas import LEGACY_TABLE, MODERN_TABLE
+
 TRIP_TABLES = ("legacy_trips", "modern_trips")
 
 
@@ -48,6 +50,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_trip_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The parsed legacy-layout and modern-layout trip tables."""
+    """The parsed legacy-layout and modern-layout trip tables, with declared schemas.
+
+    Declaring the schema skips the footer-reading job that schema inference
+    would run, and pins the column types the cleaning rules expect.
+    """
     use_utc(spark)
-    return read_table(spark, tables_dir, "legacy_trips"), read_table(spark, tables_dir, "modern_trips")
+    base = tables_dir.rstrip("/")
+    legacy = spark.read.schema(LEGACY_TABLE).parquet(f"{base}/legacy_trips.parquet")
+    modern = spark.read.schema(MODERN_TABLE).parquet(f"{base}/modern_trips.parquet")
+    return legacy, modern
