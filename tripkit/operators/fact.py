@@ -98,7 +98,7 @@ def first_deliveries(rows: DataFrame, batch_col: str = "batch_year") -> DataFram
 
     ``rows`` are area-filtered lake rows. The first batch per key is a
     partially aggregated ``min`` (only the key parts and batch cross the
-    shuffle); a left semi-join on (key, batch) keeps the matching rows. A hot
+    shuffle); a join on (key, batch) keeps the matching rows. A hot
     key is split across tasks by AQE's skew-join handling rather than sorted
     into one window partition.
     """
@@ -107,7 +107,10 @@ def first_deliveries(rows: DataFrame, batch_col: str = "batch_year") -> DataFram
     first = keyed.groupBy(*names).agg(F.min(batch_col).alias("_first"))
     first = first.select(*[F.col(n).alias(f"_f{n}") for n in names], "_first")
     cond = [F.col(n).eqNullSafe(F.col(f"_f{n}")) for n in names] + [F.col(batch_col) == F.col("_first")]
-    return keyed.join(first, cond, "left_semi").drop(*names)
+    # ``first`` has one row per key, so an inner join keeps each matching row
+    # once; unlike a semi-join it is not pushed below the union of the feeds,
+    # which would compute the per-key table once per feed.
+    return keyed.join(first, cond, "inner").drop(*names, *[f"_f{n}" for n in names], "_first")
 
 
 def fact_rows(lake_rows: DataFrame) -> DataFrame:

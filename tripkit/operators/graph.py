@@ -81,10 +81,9 @@ def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20) -> Da
     Every node starts at 1/N; each iteration a node passes its rank along
     its out-routes in proportion to their trips, the rank of nodes without
     out-routes is spread evenly over all nodes, and every node receives
-    (1 - damping)/N plus ``damping`` times what reaches it. Each iteration's
-    ranks are checkpointed, so the next iteration (and its one-number
-    aggregate of dangling rank) reads a small table instead of replaying the
-    lineage.
+    (1 - damping)/N plus ``damping`` times what reaches it. Each iteration is
+    one job ending in a checkpoint of the new ranks, so the next iteration
+    reads a small table instead of replaying the lineage.
     """
     grouped = station_pairs(fact)
     nodes = station_nodes(grouped).checkpoint(eager=True)
@@ -97,16 +96,18 @@ def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20) -> Da
     sinks = nodes.join(out_weight.withColumnRenamed("src", "node"), "node", "left_anti").checkpoint(eager=True)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     for _ in range(iterations):
-        dangling = ranks.join(sinks, "node").agg(F.sum("rank")).first()[0] or 0.0
+        # Rank held by nodes without out-routes, as a scalar subquery over the
+        # checkpointed ranks: it runs inside the same job as the iteration.
+        dangling = ranks.join(sinks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         received = (
             shares.join(ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         ranks = (
             nodes.join(received, "node", "left")
-            .select("node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+            .select("node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
             .checkpoint(eager=True)
         )
     return ranks.select(F.col("node").alias("station"), "rank")
