@@ -38,35 +38,34 @@ def stage_batch(spark: SparkSession, lake_root: str, year: int, view: str | None
     return stage(ext)
 
 
-def _date_range(staged: DataFrame):
-    """Smallest and largest date a staged key can live under.
+def candidate_days(staged: DataFrame) -> list:
+    """Distinct dates under which a stored row sharing a staged key can sit.
 
     A key digests start text, end text and latitude joined without a
     separator, so a row with no start time can share a key with a row whose
-    start equals its end. Every staged key's date is therefore taken as the
-    date of ``coalesce(started_at, ended_at)``; with the NULL partition, the
-    range covers every partition a colliding stored row can sit in.
+    start equals its end. A stored row with an equal key therefore sits in
+    the partition of ``coalesce(started_at, ended_at)`` of the staged row, or
+    in the NULL partition. The list has one entry per calendar day present in
+    the batch, so collecting it is bounded by the days a batch covers.
     """
     day = F.to_date(F.coalesce(F.col("started_at"), F.col("ended_at")))
-    return tuple(staged.agg(F.min(day), F.max(day)).first())
+    return [r[0] for r in staged.select(day.alias("d")).filter(F.col("d").isNotNull()).distinct().collect()]
 
 
-def _partitions(spark: SparkSession, table: str, lo, hi) -> DataFrame:
-    """Rows of the table in dates [lo, hi] plus the NULL partition.
+def _partitions(spark: SparkSession, table: str, days: list) -> DataFrame:
+    """Rows of the table in the given date partitions plus the NULL partition.
 
-    The filter is on the partition column, so files outside the range are
-    pruned at planning time and never opened.
+    The filter is on the partition column, so every other partition is
+    pruned at planning time and its files are never opened, however
+    scattered (or dirty) the batch's dates are.
     """
     target = spark.table(table)
-    if lo is None:
-        return target.filter(F.col("start_date").isNull())
-    return target.filter(F.col("start_date").between(lo, hi) | F.col("start_date").isNull())
+    return target.filter(F.col("start_date").isin(days) | F.col("start_date").isNull())
 
 
 def keys_that_can_match(spark: SparkSession, table: str, staged: DataFrame) -> DataFrame:
     """Row keys of the table partitions a staged key can collide with."""
-    lo, hi = _date_range(staged)
-    return _partitions(spark, table, lo, hi).select("unique_row_id")
+    return _partitions(spark, table, candidate_days(staged)).select("unique_row_id")
 
 
 def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool = False) -> int:
@@ -78,14 +77,14 @@ def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool
     The inserted count is the growth of the touched partitions (a count
     served from Parquet footers); the table is assumed to have one writer.
     """
-    lo, hi = _date_range(staged)
+    days = candidate_days(staged)
     source = dedupe_staged(staged) if dedupe else staged
-    existing = _partitions(spark, table, lo, hi)
+    existing = _partitions(spark, table, days)
     before = existing.count()
     new = merge_new(source, existing.select("unique_row_id")).select(*FACT_COLUMNS)
     new.hint("rebalance", "start_date").write.insertInto(table)
     spark.catalog.refreshTable(table)
-    return _partitions(spark, table, lo, hi).count() - before
+    return _partitions(spark, table, days).count() - before
 
 
 def load_batch(spark: SparkSession, lake_root: str, table: str, year: int, dedupe: bool = False) -> int:
