@@ -41,3 +41,12 @@ def test_month_weights_peak_at_one(spark, sf_odd):
     peaks = df.groupBy("batch_year", "month").max("weight").collect()
     assert peaks and all(abs(r[2] - 1.0) < 1e-12 for r in peaks)
     assert df.filter("weight <= 0 OR weight > 1").count() == 0
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [(q.weekday_hour_profile, q.WEEKDAY_HOUR_PROFILE_SQL), (q.fast_trip_report, q.FAST_TRIP_REPORT_SQL)],
+    ids=["weekday_hour_profile", "fast_trip_report"],
+)
+def test_added_reports_match_sql(spark, sf_odd, job, sql):
+    assert_same_rows(job(spark, sf_odd), sf_odd, sql)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.area import SERVICE_AREA, ServiceArea, kept_flag
+from tripkit.functions.geo import distance_km
 from tripkit.operators.clean import standardize_names, union_feeds
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
@@ -147,3 +148,19 @@ def null_profile(table: DataFrame, name: str) -> DataFrame:
     return wide.select(F.lit(name).alias("table"), "batch_year", "rows", stacked.alias("s")).select(
         "table", "batch_year", "s.column", "rows", "s.nulls"
     )
+
+
+def fast_trip_report(trips_with_city: DataFrame, max_kmh: float = 40.0) -> DataFrame:
+    """Per batch and city: timed trips and those faster than ``max_kmh`` dock to dock.
+
+    A timed trip has both times with the end after the start; its speed is
+    the great-circle distance between its docks over the elapsed time. Trips
+    faster than a bike can go point at wrong times or wrong positions.
+    """
+    elapsed = elapsed_seconds()
+    timed = trips_with_city.filter(elapsed > 0)
+    kmh = distance_km("start_lat", "start_lng", "end_lat", "end_lng") / (elapsed / F.lit(3600.0))
+    out = timed.groupBy("batch_year", "city").agg(
+        F.count(F.lit(1)).alias("timed_trips"), F.count_if(kmh > max_kmh).alias("too_fast")
+    )
+    return out.withColumn("share", F.col("too_fast") / F.col("timed_trips"))

@@ -294,3 +294,12 @@ def duration_histogram(fact: DataFrame, bucket_seconds: int = 300) -> DataFrame:
         .groupBy("year", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
+
+
+def weekday_hour_profile(trips_with_city: DataFrame) -> DataFrame:
+    """Trips per city, weekday (1 = Sunday ... 7 = Saturday) and start hour."""
+    return (
+        trips_with_city.filter(F.col("started_at").isNotNull())
+        .groupBy("city", F.dayofweek("started_at").alias("weekday"), F.hour("started_at").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )

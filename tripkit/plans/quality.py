@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.functions.area import in_service_area
-from tripkit.operators import quality
+from tripkit.operators import quality, reports
 from tripkit.operators.clean import trips, union_feeds, with_calendar, with_city
 from tripkit.plans.heatmaps import lake_rows
 from tripkit.plans.shared_sql import KEPT_SQL, TRIPS_SQL
@@ -174,3 +174,36 @@ CITY_MONTHLY_VOLUME_SQL = KEPT_SQL + """
 SELECT CASE WHEN regexp_extract(source_file, '([^/]*)$', 1) LIKE 'JC%' THEN 'JC' ELSE 'NYC' END AS city,
        year, month, CAST(count(*) AS BIGINT) AS trips
 FROM kept WHERE started_at IS NOT NULL GROUP BY ALL"""
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept trips per city, weekday and start hour: the weekly demand shape."""
+    return reports.weekday_hour_profile(with_city(kept_trips(spark, tables_dir))).select(
+        "city", F.col("weekday").cast("int").alias("weekday"), F.col("hour").cast("int").alias("hour"), "trips"
+    )
+
+
+WEEKDAY_HOUR_PROFILE_SQL = KEPT_SQL + """
+SELECT CASE WHEN regexp_extract(source_file, '([^/]*)$', 1) LIKE 'JC%' THEN 'JC' ELSE 'NYC' END AS city,
+       CAST(dayofweek(started_at) + 1 AS INTEGER) AS weekday, CAST(hour(started_at) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS trips
+FROM kept WHERE started_at IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def fast_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept trips per batch and city whose dock-to-dock speed exceeds 40 km/h."""
+    return quality.fast_trip_report(with_city(kept_trips(spark, tables_dir)), max_kmh=40.0)
+
+
+FAST_TRIP_REPORT_SQL = KEPT_SQL + """,
+timed AS (
+  SELECT batch_year,
+         CASE WHEN regexp_extract(source_file, '([^/]*)$', 1) LIKE 'JC%' THEN 'JC' ELSE 'NYC' END AS city,
+         2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2)
+           + cos(radians(start_lat)) * cos(radians(end_lat)) * pow(sin((radians(end_lng) - radians(start_lng)) / 2), 2))))
+           / ((epoch_us(ended_at) - epoch_us(started_at)) / 1000000.0 / 3600.0) AS kmh
+  FROM kept WHERE (epoch_us(ended_at) - epoch_us(started_at)) > 0)
+SELECT batch_year, city, CAST(count(*) AS BIGINT) AS timed_trips,
+       CAST(count(*) FILTER (WHERE kmh > 40) AS BIGINT) AS too_fast,
+       count(*) FILTER (WHERE kmh > 40) / count(*) AS share
+FROM timed GROUP BY batch_year, city"""
