@@ -10,9 +10,15 @@ from tripkit.sources import lake
 
 
 def build_lake(spark: SparkSession, tables_dir: str, root: str) -> dict[int, dict[str, int]]:
-    """Ingest every batch year of the trip tables into the lake at ``root``."""
+    """Ingest every batch year of the trip tables into the lake at ``root``.
+
+    The area filter's counts per batch are stored next to the lake, in
+    ``{root}_audit``.
+    """
     legacy, modern = read_trip_tables(spark, tables_dir)
-    return lake.ingest(legacy, modern, root, lake.batch_years(legacy, modern))
+    audit = lake.ingest(legacy, modern, root, lake.batch_years(legacy, modern))
+    lake.write_audit(spark, audit, f"{root}_audit")
+    return audit
 
 
 def ingest_year(spark: SparkSession, tables_dir: str) -> DataFrame:

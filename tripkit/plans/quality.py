@@ -11,6 +11,7 @@ from tripkit.operators.clean import trips, union_feeds, with_calendar, with_city
 from tripkit.plans.heatmaps import lake_rows
 from tripkit.plans.shared_sql import KEPT_SQL, TRIPS_SQL
 from tripkit.session import read_trip_tables, run_folder
+from tripkit.sources import lake
 
 
 def kept_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,14 +49,22 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set aside untrustworthy rows in a quarantine table, partitioned by reason.
+    """Set aside untrustworthy rows in a quarantine table; ingest the rest.
 
-    Valid rows continue to ingest (``split_invalid_times`` returns both
-    sides); the quarantine is written below the checkpoint root and read back.
+    The quarantined rows, with their reason, are written to their own table;
+    the valid rows continue into a lake built with the usual cleaning rules.
+    Both are written below the checkpoint root; the quarantine is returned.
     """
-    out = run_folder(spark, "quarantine")
-    quarantined_rows(spark, tables_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    legacy, modern = read_trip_tables(spark, tables_dir)
+    valid, bad = quality.split_invalid_times(quality.tagged_trips(legacy, modern))
+    folder = run_folder(spark, "quarantine")
+    bad.select(
+        F.col("source_table").alias("table"), "batch_year", "source_file", "started_at", "ended_at", "tripduration", "reason"
+    ).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    years = lake.batch_years(legacy, modern)
+    audit = lake.ingest_rows(valid.drop("source_table"), f"{folder}/lake", years)
+    lake.write_audit(spark, audit, f"{folder}/lake_audit")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 QUARANTINE_INVALID_TRIPS_SQL = TRIPS_SQL + """

@@ -82,7 +82,18 @@ def ingest(
     box: ServiceArea = SERVICE_AREA,
     files: int | None = None,
 ) -> dict[int, dict[str, int]]:
-    """Clean both feeds' rows of ``years`` into the lake; return the area audit.
+    """Clean both feeds' rows of ``years`` into the lake; return the area audit."""
+    return ingest_rows(trips(legacy, modern), root, years, box, files)
+
+
+def ingest_rows(
+    rows: DataFrame,
+    root: str,
+    years: list[int],
+    box: ServiceArea = SERVICE_AREA,
+    files: int | None = None,
+) -> dict[int, dict[str, int]]:
+    """Clean renamed trip rows of ``years`` into the lake; return the area audit.
 
     One pass: rows are counted per batch before and after the area filter by
     observed metrics while the write runs, so the input is scanned once (not
@@ -90,7 +101,7 @@ def ingest(
     ``rows_read``, ``rows_kept`` and ``rows_dropped``.
     """
     years = sorted(int(y) for y in years)
-    picked = trips(legacy, modern).filter(F.col("batch_year").isin(years))
+    picked = rows.filter(F.col("batch_year").isin(years))
     before = Observation("rows_read")
     after = Observation("rows_kept")
     counts = [F.count_if(F.col("batch_year") == y).alias(str(y)) for y in years]
@@ -108,6 +119,22 @@ def ingest(
     }
 
 
+AUDIT = T.StructType(
+    [
+        T.StructField("batch_year", T.IntegerType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("rows_kept", T.LongType()),
+        T.StructField("rows_dropped", T.LongType()),
+    ]
+)
+
+
+def write_audit(spark: SparkSession, audit: dict[int, dict[str, int]], path: str) -> None:
+    """Store the per-batch area audit (one row per batch year) as a table."""
+    rows = [(y, a["rows_read"], a["rows_kept"], a["rows_dropped"]) for y, a in sorted(audit.items())]
+    spark.createDataFrame(rows, AUDIT).write.mode("overwrite").parquet(path)
+
+
 def batch_years(*tables: DataFrame) -> list[int]:
     """Distinct non-NULL batch years of the feeds, ascending.
 
