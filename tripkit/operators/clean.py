@@ -61,9 +61,19 @@ def to_lake_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def ids_as_text(df: DataFrame) -> DataFrame:
+    """Station ids as text: numbers in the legacy layout, text like ``5521.07`` in the modern one.
+
+    Unioning the two id types directly would let ANSI type coercion pick a
+    numeric type and fail on the modern ids, so both sides carry text.
+    """
+    ids = {c: F.col(c).cast("string") for c in ("start_station_id", "end_station_id") if c in df.columns}
+    return df.withColumns(ids) if ids else df
+
+
 def trips(legacy: DataFrame, modern: DataFrame) -> DataFrame:
     """Both trip feeds under the common names, unfiltered, repeats kept."""
-    return union_feeds(standardize_names(legacy), standardize_names(modern))
+    return union_feeds(ids_as_text(standardize_names(legacy)), ids_as_text(standardize_names(modern)))
 
 
 def cleaned_trips(legacy: DataFrame, modern: DataFrame, box: ServiceArea = SERVICE_AREA) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.area import SERVICE_AREA, ServiceArea, kept_flag
 from tripkit.functions.geo import distance_km
-from tripkit.operators.clean import standardize_names, union_feeds
+from tripkit.operators.clean import ids_as_text, standardize_names, union_feeds
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
@@ -20,8 +20,8 @@ COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 def tagged_trips(legacy: DataFrame, modern: DataFrame) -> DataFrame:
     """Both feeds under the common names with ``source_table`` set."""
     return union_feeds(
-        standardize_names(legacy).withColumn("source_table", F.lit("legacy_trips")),
-        standardize_names(modern).withColumn("source_table", F.lit("modern_trips")),
+        ids_as_text(standardize_names(legacy)).withColumn("source_table", F.lit("legacy_trips")),
+        ids_as_text(standardize_names(modern)).withColumn("source_table", F.lit("modern_trips")),
     )
 
 
