@@ -68,29 +68,35 @@ def keys_that_can_match(spark: SparkSession, table: str, staged: DataFrame) -> D
     return _partitions(spark, table, candidate_days(staged)).select("unique_row_id")
 
 
-def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool = False) -> int:
+def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool = False, measure: bool = True) -> int | None:
     """Insert-only merge of ``staged`` into ``table``; returns rows inserted.
 
     With ``dedupe`` only one row per key of the batch goes in. Rows are
     rebalanced by ``start_date`` before the write, so each date partition
     gets few files while AQE splits an unusually busy date across tasks.
-    The inserted count is the growth of the touched partitions (a count
-    served from Parquet footers); the table is assumed to have one writer.
+    With ``measure`` the inserted count is returned: the growth of the
+    touched partitions (a count served from Parquet footers); the table is
+    assumed to have one writer. Without it nothing is counted and None is
+    returned.
     """
     days = candidate_days(staged)
     source = dedupe_staged(staged) if dedupe else staged
     existing = _partitions(spark, table, days)
-    before = existing.count()
+    before = existing.count() if measure else 0
     new = merge_new(source, existing.select("unique_row_id")).select(*FACT_COLUMNS)
     new.hint("rebalance", "start_date").write.insertInto(table)
+    if not measure:
+        return None
     spark.catalog.refreshTable(table)
     return _partitions(spark, table, days).count() - before
 
 
-def load_batch(spark: SparkSession, lake_root: str, table: str, year: int, dedupe: bool = False) -> int:
-    """Load one lake batch into the fact table; safe to repeat."""
+def load_batch(
+    spark: SparkSession, lake_root: str, table: str, year: int, dedupe: bool = False, measure: bool = True
+) -> int | None:
+    """Load one lake batch into the fact table; safe to repeat. Returns rows inserted when measured."""
     ensure_fact_table(spark, table)
-    return append_new(spark, table, stage_batch(spark, lake_root, year), dedupe=dedupe)
+    return append_new(spark, table, stage_batch(spark, lake_root, year), dedupe=dedupe, measure=measure)
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:

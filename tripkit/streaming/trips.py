@@ -114,7 +114,7 @@ def upsert_stream(spark: SparkSession, lake_rows: DataFrame, table: str, checkpo
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            warehouse.append_new(batch.sparkSession, table, stage(batch), dedupe=True)
+            warehouse.append_new(batch.sparkSession, table, stage(batch), dedupe=True, measure=False)
         finally:
             batch.unpersist()
 
