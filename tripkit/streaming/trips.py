@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from tripkit.functions.area import SERVICE_AREA, ServiceArea, in_service_area, k
 from tripkit.operators.clean import drop_identifiers, to_lake_columns, trips, with_calendar
 from tripkit.operators.fact import stage
 from tripkit.schemas import LEGACY_TABLE, MODERN_TABLE
+from tripkit.session import use_utc
 from tripkit.sources import warehouse
 
 
@@ -44,7 +44,7 @@ def table_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern
 
 def feed_streams(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The legacy and modern trip tables of ``tables_dir`` read as streams."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     legacy = table_stream(spark, tables_dir, LEGACY_TABLE, "legacy_trips*.parquet", max_files)
     modern = table_stream(spark, tables_dir, MODERN_TABLE, "modern_trips*.parquet", max_files)
     return legacy, modern
@@ -138,6 +138,9 @@ def running_table(spark: SparkSession, aggregated: DataFrame, out: str, checkpoi
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
+    # Appending no rows creates the table before the first micro-batch and keeps it on a restart.
+    spark.createDataFrame([], aggregated.schema).write.mode("append").parquet(out)
+
     query = (
         aggregated.writeStream.outputMode("complete")
         .foreachBatch(publish)
@@ -146,11 +149,7 @@ def running_table(spark: SparkSession, aggregated: DataFrame, out: str, checkpoi
         .start()
     )
     _finish(query)
-    try:
-        return spark.read.schema(aggregated.schema).parquet(out)
-    except AnalysisException:
-        # No micro-batch ran (no input yet): the running result is empty.
-        return spark.createDataFrame([], aggregated.schema)
+    return spark.read.schema(aggregated.schema).parquet(out)
 
 
 def monthly_counts(kept: DataFrame) -> DataFrame:
