@@ -80,3 +80,15 @@ def test_restart_resumes_running_counts_and_upsert(spark, sf_odd, scratch_dir):
     run()  # nothing new: a rerun changes nothing
     assert Counter(map(tuple, spark.table(table).collect())) == fact_rows
     assert spark.table(table).count() == loaded_trips(spark, sf_odd).select("unique_row_id").distinct().count()
+
+
+def test_stream_audit_adds_up(spark, sf_odd, scratch_dir):
+    legacy, modern = st.feed_streams(spark, sf_odd)
+    root = os.path.join(scratch_dir, "lake")
+    audit = st.ingest_stream(legacy, modern, root, os.path.join(scratch_dir, "ckpt"))
+    read = sum(a["rows_read"] for a in audit)
+    kept = sum(a["rows_kept"] for a in audit)
+    tables = [spark.read.parquet(os.path.join(sf_odd, f"{t}.parquet")).count() for t in ("legacy_trips", "modern_trips")]
+    assert read == sum(tables)
+    assert kept == spark.read.parquet(root).count()
+    assert all(a["rows_dropped"] == a["rows_read"] - a["rows_kept"] for a in audit)
