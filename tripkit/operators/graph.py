@@ -99,15 +99,15 @@ def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20) -> Da
         # Rank held by nodes without out-routes, as a scalar subquery over the
         # checkpointed ranks: it runs inside the same job as the iteration.
         dangling = ranks.join(sinks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        received = (
-            shares.join(ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
+        # Every node receives along its in-routes; the zero rows keep nodes without any.
+        flows = shares.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("inflow")
         )
+        received = flows.union(nodes.select("node", F.lit(0.0).alias("inflow")))
         base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling
         ranks = (
-            nodes.join(received, "node", "left")
-            .select("node", (base + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+            received.groupBy("node")
+            .agg((base + F.lit(damping) * F.sum("inflow")).alias("rank"))
             .checkpoint(eager=True)
         )
     return ranks.select(F.col("node").alias("station"), "rank")
