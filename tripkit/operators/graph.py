@@ -44,8 +44,8 @@ def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds:
 
     Min-label propagation over undirected edges, with pointer jumping (a
     node also takes its label's label), which needs O(log diameter) rounds
-    on paths. Each round is two joins and a grouped ``min``; it stops when
-    no label changes.
+    on paths. Each round is one join to the neighbours, a grouped ``min`` and
+    the pointer-jumping join, checkpointed; it stops when no label changes.
     """
     grouped = station_pairs(fact)
     pairs = (
@@ -57,19 +57,24 @@ def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds:
     edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
     labels = station_nodes(grouped).select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for round_no in range(1, max_rounds + 1):
-        # Smallest label among a node's neighbours and itself.
-        offers = edges.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        nearest = offers.union(labels).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of the node named by the label.
-        jumped = (
-            nearest.join(nearest.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left")
-            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+        # Smallest label among a node's neighbours and itself; the node's own row
+        # carries its current label along so a change is visible without a join.
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        offers = edges.join(labels.withColumnRenamed("node", "a"), "a").select(
+            F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("own")
+        )
+        nearest = own.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("own").alias("old")
         )
+        # Pointer jumping: adopt the label of the node named by the label.
+        jumped = nearest.join(
+            nearest.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left"
+        ).select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
         if round_no % checkpoint_every == 0:
             jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.limit(1).count() == 0:
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
+        if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("station"), F.col("label").alias("component"), "size")
