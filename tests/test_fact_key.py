@@ -48,3 +48,33 @@ def test_cheap_key_matches_md5_key(spark):
     assert got == want
     # The separator-free collision is one key: only the 2019 row survives.
     assert sum(1 for r in got if r[4] == "P") == 1
+
+
+def test_hot_key_with_skew_handling(spark):
+    # Made-up rows: one key holds a third of all rows, delivered in two batches.
+    hot = dt.datetime(2019, 7, 1, 8, 0)
+    base = ("Hot", 40.75, -73.9, "C", 40.7, -73.9, None, None, None, 2019, 7, None, None)
+    rows = [(2019, 60, hot, hot) + base] * 2000 + [(2020, 60, hot, hot) + base] * 1000
+    rows += [(2019 + i % 2, 60, hot + dt.timedelta(seconds=i), hot, "S", 40.7, -73.9, "C", 40.7, -73.9,
+              None, None, None, 2019, 7, None, None) for i in range(6000)]
+    lake_rows = spark.createDataFrame(rows, LAKE)
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = fact_rows(lake_rows.repartition(8))
+        hot_rows = got.filter(F.col("start_station_name") == "Hot").count()
+        total = got.count()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert hot_rows == 2000
+    assert total == 2000 + 6000
