@@ -39,45 +39,39 @@ def route_weights(pairs: DataFrame) -> DataFrame:
     return pairs.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def connected_components(fact: DataFrame, checkpoint_every: int = 1, max_rounds: int = 100) -> DataFrame:
-    """Per station: ``component`` (smallest name in its component) and ``size``.
-
-    Min-label propagation over undirected edges, with pointer jumping (a
-    node also takes its label's label), which needs O(log diameter) rounds
-    on paths. Each round is one join to the neighbours, a grouped ``min`` and
-    the pointer-jumping join, checkpointed; it stops when no label changes.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Per node of ``edges`` (columns ``a`` and ``b``): ``node`` and ``label``, its component's smallest node.
+
+    Alternates two steps that keep components as they are: every node hangs its
+    larger neighbours under the smallest node it sees, then its smaller ones.
+    The edges shrink to one star per component; the loop ends when a round
+    changes nothing, after about the logarithm of the longest path. Each round
+    is checkpointed.
     """
-    grouped = station_pairs(fact)
-    pairs = (
-        route_weights(grouped)
-        .filter(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-    )
-    edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint(eager=True)
-    labels = station_nodes(grouped).select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        # Smallest label among a node's neighbours and itself; the node's own row
-        # carries its current label along so a change is visible without a join.
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        offers = edges.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label", F.lit(None).cast("string").alias("own")
-        )
-        nearest = own.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("own").alias("old")
-        )
-        # Pointer jumping: adopt the label of the node named by the label.
-        jumped = nearest.join(
-            nearest.select(F.col("node").alias("label"), F.col("label").alias("hop")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("hop", "label")).alias("label"), "old")
-        if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint(eager=True)
-        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
+    edges = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
+    state = None
+    while True:
+        both = edges.select(F.col("high").alias("u"), F.col("low").alias("v")).union(edges.select("low", "high"))
+        least = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("least"))
+        hung = both.join(least, "u").where("v > u").select(F.col("v").alias("high"), F.col("least").alias("low")).distinct()
+        lowest = hung.groupBy("high").agg(F.min("low").alias("least"))
+        others = hung.join(lowest, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        edges = others.union(lowest).distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if now == state:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("station"), F.col("label").alias("component"), "size")
+        state = now
+    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("label")).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("label")).union(roots)
+
+
+def connected_components(fact: DataFrame) -> DataFrame:
+    """Per station: ``component`` (smallest name in its component) and ``size``."""
+    grouped = station_pairs(fact)
+    labels = component_labels(route_weights(grouped).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    stations = station_nodes(grouped).join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    sizes = stations.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return stations.join(sizes, "label").select(F.col("node").alias("station"), F.col("label").alias("component"), "size")
 
 
 def pagerank(fact: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
