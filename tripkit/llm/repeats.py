@@ -5,10 +5,10 @@ Equal windows share the same smallest q-gram, their anchor, at the same place, s
 windows are sorted into the bucket of their anchor. Buckets are refined by
 what follows at later offsets, and only what still shares a bucket goes on:
 
-1. The windows around an anchor are split in two halves. The text that all
-   windows of a half have in common must occur again, else none of them does.
-2. If the text that the windows of a half cover together occurs again, all do.
-3. The windows of the halves left are put into buckets one by one.
+1. The windows of an anchor are divided by their distance to it. The text that
+   all windows of a part have in common must occur again, else none of them does.
+2. If the text that they cover together occurs again, all of them do.
+3. Parts still in question are divided again, in the end into single windows.
 
 Bucket identifiers are 64-bit hashes of the bytes, which tasks compute for any
 offset from running sums, so no text is moved to refine a bucket.
@@ -16,14 +16,16 @@ offset from running sums, so no text is moved to refine a bucket.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripkit.llm.hashing import running_hash, span_hash
+from tripkit.llm.hashing import mix, running_hash, span_hash
 from tripkit.llm.tables import documents, keep, slices, small_side
 
 GRAM = 32
@@ -49,25 +51,31 @@ def anchors(sums: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def halves(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows that share an anchor and lie on the same half around it.
+def widths(length: int) -> tuple[int, int, int]:
+    """Windows in a part, level by level; each level divides the parts of the one before evenly."""
+    half = (length - GRAM + 2) // 2
+    fine = math.isqrt(half)
+    return fine * math.ceil(half / fine), fine, 1
 
-    Gives the first and last window of each run, the bucket of the text common to
-    the whole half, the bucket of the text the half covers, and whether that text
-    lies inside ``data``.
+
+def parts(sums: np.ndarray, starts: np.ndarray, anchor: np.ndarray, width: int, length: int) -> list[pa.Array]:
+    """Divide windows, given by start and anchor, into runs at most ``width`` apart from their anchor.
+
+    Gives each run's first and last window and anchor, the bucket of the text
+    common to its part, and the bucket of the text the part covers (NULL where
+    that exceeds the text).
     """
-    sums = running_hash(data)
-    anchor = anchors(sums, length)
-    near = (length - GRAM + 1) // 2
-    early = anchor - np.arange(len(anchor)) > near
-    starts = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (early[1:] != early[:-1])]))
-    at, early = anchor[starts], early[starts]
-    common = span_hash(sums, np.where(early, at - near - 1, at), np.where(early, at + GRAM, at + length - near))
-    low = np.where(early, at + GRAM - length, at - near)
-    high = np.where(early, at + length - near - 1, at + length)
-    inside = (low >= 0) & (high <= len(data))
-    covered = span_hash(sums, np.where(inside, low, 0), np.where(inside, high, 0))
-    return starts, np.append(starts[1:], len(anchor)) - 1, common, covered, inside
+    part = (anchor - starts) // width
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) != 1) | (np.diff(anchor) != 0) | (np.diff(part) != 0)]))
+    first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
+    anchor = anchor[new]
+    late = anchor - part[new] * width  # the part's last possible window, and its first:
+    early = late - width + 1
+    name = mix(part[new].astype(np.uint64))  # the same bytes seen from two anchors are no repeat
+    common = span_hash(sums, late, early + length) ^ name
+    inside = (early >= 0) & (late + length < len(sums))
+    covered = span_hash(sums, np.where(inside, early, 0), np.where(inside, late + length, 0)) ^ name
+    return [pa.array(first), pa.array(last), pa.array(anchor), pa.array(common.view(np.int64)), pa.array(covered.view(np.int64), mask=~inside)]
 
 
 def _with_text_id(docs: DataFrame) -> DataFrame:
@@ -75,63 +83,65 @@ def _with_text_id(docs: DataFrame) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Texts that occur in several rows (``text_id``), and for the others the ranges of their repeated windows.
+    """Texts that occur in several rows (``text_id``), and the spans of repeated windows.
 
-    The second table has one row per text with ``text_id`` and ``ranges``, an array
-    of (first, last).
+    The second table has one row per text with ``text_id`` and ``spans``, an array
+    of (start, end).
     """
     texts = _with_text_id(docs).where(F.octet_length("text") >= length)
     copied = keep(texts.groupBy("text_id").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("rows")).where("rows > 1").select("text_id", "first_doc"))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            for text_id, text in zip(batch.column("text_id"), batch.column("text"), strict=True):
-                first, last, common, covered, inside = halves(np.frombuffer(text.as_buffer(), np.uint8), length)
-                columns = [pa.array([text_id.as_py()] * len(first), pa.binary()), pa.array(first), pa.array(last), pa.array(common.view(np.int64)), pa.array(covered.view(np.int64), mask=~inside)]
-                yield pa.RecordBatch.from_arrays(columns, ["text_id", "first", "last", "common", "covered"])
+    def divide(width: int):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                for row in range(batch.num_rows):
+                    sums = running_hash(np.frombuffer(batch.column("text")[row].as_buffer(), np.uint8))
+                    if "asked" in batch.schema.names:
+                        first, last, anchor = (column.to_numpy() for column in batch.column("asked")[row].values.flatten())
+                        size = last - first + 1
+                        starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                        anchor = np.repeat(anchor, size)
+                    else:
+                        anchor = anchors(sums, length)
+                        starts = np.arange(len(anchor))
+                    found = parts(sums, starts, anchor, width, length)
+                    ids = pa.array([batch.column("text_id")[row].as_py()] * len(found[0]), pa.binary())
+                    yield pa.RecordBatch.from_arrays([ids, *found], ["text_id", "first", "last", "anchor", "common", "covered"])
+
+        return run
+
+    def repeated(runs: DataFrame, bucket: str) -> DataFrame:
+        twice = runs.where(F.col(bucket).isNotNull()).groupBy(bucket).agg(F.count("*").alias("runs")).where("runs > 1")
+        return small_side(keep(twice.select(bucket, F.lit(True).alias("whole"))), 2_000_000)
 
     # Of equal texts one is enough to find what others share with them.
     first_copy = small_side(copied.withColumnRenamed("text_id", "copied_id"), 1_000_000)
-    single = texts.join(first_copy, F.col("text_id") == F.col("copied_id"), "left").where(F.col("copied_id").isNull() | F.col("doc_id").eqNullSafe(F.col("first_doc")))
-    runs = keep(single.select("text_id", "text").mapInArrow(split, "text_id binary, first long, last long, common long, covered long"))
-    common = keep(runs.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common"))
-    shared = keep(runs.join(small_side(common, 1_000_000), "common"))
-    covered = keep(shared.where("covered is not null").groupBy("covered").agg(F.count("*").alias("n")).where("n > 1").select("covered", F.lit(True).alias("whole")))
-    decided = keep(shared.join(small_side(covered, 1_000_000), "covered", "left").withColumn("whole", F.coalesce("whole", F.lit(False))))
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            for number, text, ranges in zip(batch.column("number").to_pylist(), batch.column("text"), batch.column("ranges"), strict=True):
-                sums = running_hash(np.frombuffer(text.as_buffer(), np.uint8))
-                first, last = (column.to_numpy() for column in ranges.values.flatten())
-                size = last - first + 1
-                starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                columns = [pa.array(np.full(len(starts), number)), pa.array(starts), pa.array(span_hash(sums, starts, starts + length).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["number", "start", "window"])
-
-    # Windows still in question can repeat one of a half that is settled; of equal halves one will do.
-    settled = decided.where("whole").groupBy("covered").agg(F.min(F.struct("text_id", "first", "last")).alias("run")).select("run.*")
-    unsure = keep(
-        decided.where("not whole").select("text_id", "first", "last").union(settled).groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")).withColumn("number", F.monotonically_increasing_id())
-    )
-    asked = small_side(unsure, 200_000)
-    windows = keep(single.select("text_id", "text").join(asked, "text_id").mapInArrow(spell_out, "number long, start long, window long"))
-    again = keep(windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"))
-    one_by_one = windows.join(small_side(again, 1_000_000), "window").groupBy("number").agg(F.collect_list(F.struct(F.col("start").alias("first"), F.col("start").alias("last"))).alias("ranges"))
-    found = unsure.select("text_id", "number").join(one_by_one, "number").select("text_id", "ranges")
-    whole = decided.where("whole").groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    return copied.select("text_id"), keep(whole.unionByName(found).groupBy("text_id").agg(F.flatten(F.collect_list("ranges")).alias("ranges")))
-
-
-def merged(ranges: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
-    """Maximal removed spans (start, end) of windows given as ranges (first, last)."""
-    spans: list[tuple[int, int]] = []
-    for first, last in sorted(ranges):
-        if spans and first <= spans[-1][1]:
-            spans[-1] = (spans[-1][0], max(spans[-1][1], last + length))
-        else:
-            spans.append((first, last + length))
-    return spans
+    texts = texts.join(first_copy, F.col("text_id") == F.col("copied_id"), "left").where(F.col("copied_id").isNull() | F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    texts = texts.select("text_id", "text")
+    asked, found = texts, []
+    for width in widths(length):
+        runs = keep(asked.mapInArrow(divide(width), "text_id binary, first long, last long, anchor long, common long, covered long"))
+        shared = keep(runs.join(repeated(runs, "common").drop("whole"), "common"))
+        decided = keep(shared.join(repeated(shared, "covered"), "covered", "left").withColumn("whole", F.coalesce("whole", F.lit(False))))
+        found.append(decided.where("whole").select("text_id", "first", "last"))
+        # Windows in question can repeat one that is settled, in the same bucket; of equal parts one will do.
+        unsure = decided.where("not whole")
+        settled = decided.where("whole").join(unsure.select("common").distinct(), "common", "left_semi")
+        settled = settled.groupBy("covered").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run")).select("run.*")
+        left = unsure.select("text_id", "first", "last", "anchor").union(settled)
+        ranges = keep(left.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("asked")))
+        asked = texts.join(small_side(ranges, 2_000_000, "asked"), "text_id")
+    return copied.select("text_id"), keep(merged(reduce(DataFrame.union, found), length))
+
+
+def merged(windows: DataFrame, length: int) -> DataFrame:
+    """Per text the maximal ``spans`` (start, end) that its windows (ranges from first to last) cover."""
+    in_order = Window.partitionBy("text_id").orderBy("first", "last")
+    reached = F.max(F.col("last") + length).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = windows.withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
+    spans = apart.withColumn("span", F.sum("apart").over(in_order)).groupBy("text_id", "span")
+    joined = spans.agg(F.min("first").alias("start"), (F.max("last") + length).alias("end"))
+    return joined.groupBy("text_id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -149,11 +159,9 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         for batch in slices(batches, "text"):
             sizes, removed, kept = [], [], []
-            for text, copied, ranges in zip(batch.column("text").to_pylist(), batch.column("copied").to_pylist(), batch.column("ranges"), strict=True):
+            for text, copied, found in zip(*(batch.column(c).to_pylist() for c in ("text", "copied", "spans")), strict=True):
                 data = (text or "").encode()
-                spans = [(0, len(data))] if copied else []
-                if not copied and ranges.is_valid:
-                    spans = merged(list(zip(*(c.to_pylist() for c in ranges.values.flatten()), strict=True)), length)
+                spans = [(0, len(data))] if copied else [(s["start"], s["end"]) for s in found or []]
                 ends = [0, *(x for s in spans for x in s), len(data)]
                 sizes.append(len(data))
                 removed.append([{"start": a, "end": b} for a, b in spans])
@@ -162,8 +170,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "removed", "kept"])
 
     copied, windows = repeated_windows(docs, length)
-    found = keep(windows.withColumn("copied", F.lit(False)).unionByName(copied.withColumn("copied", F.lit(True)), allowMissingColumns=True).groupBy("text_id").agg(F.max("copied").alias("copied"), F.first("ranges", ignorenulls=True).alias("ranges")))
-    rows = _with_text_id(docs).join(small_side(found, 200_000), "text_id", "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "ranges")
+    found = keep(windows.withColumn("copied", F.lit(False)).unionByName(copied.withColumn("copied", F.lit(True)), allowMissingColumns=True).groupBy("text_id").agg(F.max("copied").alias("copied"), F.first("spans", ignorenulls=True).alias("spans")))
+    rows = _with_text_id(docs).join(small_side(found, 2_000_000, "spans"), "text_id", "left").select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(cut, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 

@@ -35,9 +35,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def small_side(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
-    """Mark ``df`` for a broadcast join if it has few rows; else leave the join to Spark."""
-    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+def small_side(df: DataFrame, most: int = 50_000, items: str | None = None) -> DataFrame:
+    """Mark ``df`` for a broadcast join if it holds at most ``most`` rows; else leave the join to Spark.
+
+    For rows that hold an array, ``items`` names it, and its elements count instead.
+    """
+    held = df.agg(F.coalesce(F.sum(F.size(items)), F.lit(0))).first()[0] if items else df.limit(most + 1).count()
+    return F.broadcast(df) if held <= most else df
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
