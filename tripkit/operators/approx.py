@@ -2,20 +2,15 @@
 
 Quantiles use ``percentile_approx`` (a mergeable quantile sketch per group),
 distinct counts use ``approx_count_distinct`` (HyperLogLog++), sampling uses
-Bernoulli ``sample``. Heavy routes come from Misra-Gries summaries: every
-partition reduces its routes to at most ``k`` counters, the summaries are
-merged by a grouped sum, and a route's merged counter undercounts its trips
-by at most N / (k + 1). Only the small summaries cross the shuffle.
+Bernoulli ``sample``, and heavy routes ``approx_top_k`` (a frequent-items sketch).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripkit.operators.reports import minutes, rider_age
 
@@ -65,69 +60,20 @@ def sampled_monthly_volume(fact: DataFrame, fraction: float = 0.01, seed: int |
     )
 
 
-SUMMARY = T.StructType(
-    [
-        T.StructField("start_station_name", T.StringType()),
-        T.StructField("end_station_name", T.StringType()),
-        T.StructField("trips", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def misra_gries(k: int):
-    """Per-partition summary function for ``mapInPandas``.
-
-    Batches are counted exactly, merged into the running summary and pruned
-    to ``k`` counters, so memory stays at about one batch plus ``k`` routes.
-    The partition's row count is emitted as a separate total row.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch.groupby(["start_station_name", "end_station_name"]).size().astype("int64")
-            merged = counts if summary is None else summary.add(counts, fill_value=0).astype("int64")
-            summary = _prune(merged, k)
-        rows = [] if summary is None else [(s, e, int(n), False) for (s, e), n in summary.items()]
-        rows.append((None, None, total, True))
-        yield pd.DataFrame(rows, columns=["start_station_name", "end_station_name", "trips", "is_total"])
-
-    return summarize
-
-
-def heavy_routes(fact: DataFrame, report_share: float = 0.0075, k: int = 2000) -> DataFrame:
+def heavy_routes(fact: DataFrame, report_share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Routes whose approximate trips reach ``report_share`` of all named trips.
 
-    One pass: partitions emit Misra-Gries summaries (at most ``k`` routes
-    plus their row count), which a grouped sum merges. A merged counter is
-    at most N / (k + 1) below the exact count, so with the defaults every
-    route holding 1% of N is reported, none under 0.5% is, and counts are
-    within 0.05% of N.
+    One pass with Spark's frequent-items sketch, which tracks up to ``tracked``
+    routes per task and merges them; only the sketches cross the shuffle.
     """
-    named = fact.filter(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull()).select(
-        "start_station_name", "end_station_name"
-    )
-    summaries = named.mapInPandas(misra_gries(k), SUMMARY)
-    # The merged summaries hold at most k routes per input partition; they are
-    # checkpointed so the data is summarized once and the total read from them.
-    merged = (
-        summaries.groupBy("is_total", "start_station_name", "end_station_name")
-        .agg(F.sum("trips").cast("bigint").alias("trips"))
-        .checkpoint(eager=True)
-    )
-    total = merged.filter("is_total").agg(F.sum("trips")).first()[0] or 0
-    return merged.filter(~F.col("is_total") & (F.col("trips") >= F.lit(float(total) * report_share))).select(
-        "start_station_name", "end_station_name", "trips"
+    mark = "\u001f"  # a control character that station names do not hold
+    named = fact.filter(F.col("start_station_name").isNotNull() & F.col("end_station_name").isNotNull())
+    routes = named.select(F.concat("start_station_name", F.lit(mark), "end_station_name").alias("route"))
+    most = math.ceil(1 / report_share)  # no more routes can have that share
+    found = routes.agg(F.count("*").alias("all"), F.expr(f"approx_top_k(route, {most}, {tracked})").alias("top"))
+    ends = F.split("item", mark)
+    return (
+        found.select("all", F.inline("top"))
+        .where(F.col("count") >= F.col("all") * report_share)
+        .select(ends[0].alias("start_station_name"), ends[1].alias("end_station_name"), F.col("count").alias("trips"))
     )

@@ -132,14 +132,14 @@ FACT_COLUMNS = tuple(FACT.fieldNames())
 
 # Column descriptions stored with the fact table.
 FACT_COMMENTS = {
-    "unique_row_id": "A unique identifier for the trip, generated by hashing key trip attributes.",
-    "tripduration": "Trip length in seconds.",
-    "start_lat": "Start station latitude.",
-    "start_lng": "Start station longitude.",
-    "end_lat": "End station latitude.",
-    "end_lng": "End station longitude.",
-    "rideable_type": "Type of bike.",
-    "member_casual": "Rider type: member or casual.",
+    "unique_row_id": "MD5 of start time, end time and start latitude as text; loads insert a key once.",
+    "tripduration": "Seconds from start to end as the operator reports them.",
+    "start_lat": "Latitude where the trip began, in degrees.",
+    "start_lng": "Longitude where the trip began, in degrees.",
+    "end_lat": "Latitude where the trip ended, in degrees.",
+    "end_lng": "Longitude where the trip ended, in degrees.",
+    "rideable_type": "Classic, electric or docked bike; NULL in the legacy layout.",
+    "member_casual": "Whether the rider has a membership; NULL in the legacy layout.",
 }
 
 

@@ -30,13 +30,12 @@ def batch_path(root: str, year: int) -> str:
 def write_batches(rows: DataFrame, root: str, files: int | None = None) -> None:
     """Replace the lake folders of the batches in ``rows`` with their rows.
 
-    ``files`` set to N writes each batch as N files: rows are hash-spread over
-    N tasks per batch so parsing stays parallel (instead of ``coalesce``,
-    which would pull the whole scan into N tasks).
+    ``files`` set to N spreads the rows over N tasks, each of which writes one
+    file per batch.
     """
     out = rows
     if files is not None:
-        out = rows.repartition(int(files), "batch_year")
+        out = rows.repartition(int(files))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -109,6 +108,9 @@ def ingest_rows(
     kept = observed.filter(in_service_area(box)).observe(after, *counts)
     write_batches(to_lake_columns(drop_identifiers(kept)), root, files)
     read, kept_n = before.get, after.get
+    for year in years:
+        if not kept_n[str(year)]:  # the write replaced only folders of batches with rows
+            rows.sparkSession.createDataFrame([], LAKE_FILE).write.mode("overwrite").parquet(batch_path(root, year))
     return {
         y: {
             "rows_read": int(read[str(y)]),

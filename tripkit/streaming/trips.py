@@ -19,12 +19,12 @@ hours, stations, batches), not by the number of trips.
 
 from __future__ import annotations
 
-import json
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tripkit.functions.area import SERVICE_AREA, ServiceArea, in_service_area, kept_flag
 from tripkit.operators.clean import drop_identifiers, to_lake_columns, trips, with_calendar
@@ -35,11 +35,11 @@ from tripkit.sources import warehouse
 
 
 def table_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` (matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet files and folders of them in ``folder`` that match ``pattern``, as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def feed_streams(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -62,12 +62,38 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _progress(query: StreamingQuery) -> list[dict]:
-    out = []
-    for p in query.recentProgress:
-        text = p.json if hasattr(p, "json") else json.dumps(p)
-        out.append(json.loads(text))
-    return out
+class AreaAudit(StreamingQueryListener):
+    """Keeps the area filter's counts of every micro-batch of one query."""
+
+    def __init__(self):
+        self.batches: dict[int, dict] = {}
+        self.ended: set[str] = set()
+        self.news = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        metrics = event.progress.observedMetrics.get("area_audit")
+        if metrics:
+            read, kept = int(metrics["rows_read"]), int(metrics["rows_kept"])
+            batch = event.progress.batchId
+            self.batches[batch] = {"micro_batch": batch, "rows_read": read, "rows_kept": kept, "rows_dropped": read - kept}
+
+    def onQueryTerminated(self, event) -> None:
+        with self.news:
+            self.ended.add(str(event.runId))
+            self.news.notify_all()
+
+    def complete(self, query: StreamingQuery) -> list[dict]:
+        """The counts in the order of micro-batches, once the ended query's last event is in."""
+        with self.news:
+            if not self.news.wait_for(lambda: str(query.runId) in self.ended, timeout=60):
+                raise RuntimeError("the end of the streaming query was not reported")
+        return [self.batches[k] for k in sorted(self.batches)]
 
 
 def ingest_stream(
@@ -84,21 +110,21 @@ def ingest_stream(
         "area_audit", F.count(F.lit(1)).alias("rows_read"), F.count_if(kept_flag(box)).alias("rows_kept")
     )
     out = to_lake_columns(drop_identifiers(rows.filter(in_service_area(box))))
-    query = (
-        out.writeStream.format("parquet")
-        .partitionBy("batch_year")
-        .option("path", lake_root)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    audit = []
-    for p in _progress(_finish(query)):
-        metrics = (p.get("observedMetrics") or {}).get("area_audit")
-        if metrics:
-            read, kept = int(metrics["rows_read"]), int(metrics["rows_kept"])
-            audit.append({"micro_batch": p["batchId"], "rows_read": read, "rows_kept": kept, "rows_dropped": read - kept})
-    return audit
+    audit = AreaAudit()
+    streams = out.sparkSession.streams
+    streams.addListener(audit)
+    try:
+        query = (
+            out.writeStream.format("parquet")
+            .partitionBy("batch_year")
+            .option("path", lake_root)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        return audit.complete(_finish(query))
+    finally:
+        streams.removeListener(audit)
 
 
 def upsert_stream(spark: SparkSession, lake_rows: DataFrame, table: str, checkpoint: str) -> None:
