@@ -30,7 +30,7 @@ PART = re.compile(rf"[{LETTERS}]+{RUN_ENDS}|.+", re.DOTALL)
 class WordEncoder:
     """Token ids of words, for tokenizers that drop white space; remembers up to ``most`` parts."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
         self.known: dict[str, np.ndarray] = {}

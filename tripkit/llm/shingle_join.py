@@ -85,8 +85,8 @@ def tile_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def signature(grams: np.ndarray) -> bytes:
-    """Bitmap with about as many bits as the set has members."""
-    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    """Bitmap with at least eight times as many bits as the set has members."""
+    bits = max(64, 8 << (len(grams) - 1).bit_length())
     flags = np.zeros(bits, np.uint8)
     flags[(grams % np.uint64(bits)).astype(np.int64)] = 1
     return np.packbits(flags, bitorder="little").tobytes()
@@ -177,7 +177,7 @@ def _open_pairs(shared: DataFrame, labels: DataFrame, members: DataFrame, percen
                 bitmaps = folded(x[3].to_pylist() + y[3].to_pylist())
                 (a, label_a, size_a), (b, label_b, size_b) = ([column.to_numpy() for column in side[:3]] for side in (x, y))
                 i, j = np.nonzero((label_a[:, None] != label_b) & (100 * np.minimum.outer(size_a, size_b) >= percent * np.maximum.outer(size_a, size_b)))
-                for some in np.array_split(np.arange(len(i)), len(i) // 20_000 + 1):
+                for some in np.array_split(np.arange(len(i)), len(i) * bitmaps.shape[1] // 1_000_000 + 1):
                     p, q = i[some], j[some]
                     fits = can_be_similar(bitmaps[p], bitmaps[len(a) + q], size_a[p], size_b[q], percent)
                     p, q = a[p[fits]], b[q[fits]]

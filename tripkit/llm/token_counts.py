@@ -38,7 +38,7 @@ LOOKAHEAD = 2
 class PieceCounter:
     """Token counts of pieces, remembered up to ``most`` distinct pieces."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.most = most
         self.known: dict[str, int] = {}
