@@ -126,8 +126,8 @@ def repeated_windows(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame
         found.append(decided.where("whole").select("text_id", "first", "last"))
         # Windows in question can repeat one that is settled, in the same bucket; of equal parts one will do.
         unsure = decided.where("not whole")
-        settled = decided.where("whole").join(unsure.select("common").distinct(), "common", "left_semi")
-        settled = settled.groupBy("covered").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run")).select("run.*")
+        settled = decided.where("whole").groupBy("common", "covered").agg(F.min(F.struct("text_id", "first", "last", "anchor")).alias("run"))
+        settled = settled.join(unsure.select("common").distinct(), "common", "left_semi").select("run.*")
         left = unsure.select("text_id", "first", "last", "anchor").union(settled)
         ranges = keep(left.groupBy("text_id").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("asked")))
         asked = texts.join(small_side(ranges, 2_000_000, "asked"), "text_id")
