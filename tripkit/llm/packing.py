@@ -25,25 +25,47 @@ from tripkit.llm.token_counts import LETTERS, RUN_ENDS
 
 #: Parts of a word that the tokenizer encodes independently of each other.
 PART = re.compile(rf"[{LETTERS}]+{RUN_ENDS}|.+", re.DOTALL)
+LETTER_RUN = re.compile(rf"[{LETTERS}]+")
 
 
 class WordEncoder:
-    """Token ids of words, for tokenizers that drop white space; remembers up to ``most`` parts."""
+    """Token ids of words, for tokenizers that drop white space and letter case and mark where words end.
 
-    def __init__(self, path: str, most: int = 250_000):
+    Remembers up to ``most`` parts of words.
+    """
+
+    def __init__(self, path: str, most: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
         self.most = most
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, parts: set[str]) -> None:
+        """Remember the ids of ``parts``; runs of letters are encoded many at a time."""
+        runs = [part for part in parts if LETTER_RUN.fullmatch(part)]
+        if runs:
+            ids = np.concatenate(self._encode([" ".join(runs[at : at + 64]) for at in range(0, len(runs), 64)]))
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(runs, (data[i:j] for i, j in zip([0, *ends], ends, strict=False)), strict=True))
+        others = list(parts.difference(runs))
+        self.known.update(zip(others, (ids.tobytes() for ids in self._encode(others)), strict=True))
 
     def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
-        parts = [PART.findall(word) for word in words]
-        new = list({part for word in parts for part in word if part not in self.known})
+        # Special tokens, which hold a bar, keep their case; so do letters whose lower case depends on others.
+        parts = [PART.findall(word.lower() if word.isascii() and "|" not in word else word) for word in words]
+        needed = set().union(*parts)
+        new = needed.difference(self.known)
         if len(self.known) + len(new) > self.most:
             self.known.clear()
-            new = list({part for word in parts for part in word})
-        for part, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[part] = np.array(encoded.ids, "<u4").tobytes()
+            new = needed
+        self._learn(new)
         found = [b"".join([self.known[part] for part in word]) for word in parts]
         for part in new:
             if len(part) > 200:
