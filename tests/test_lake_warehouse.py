@@ -11,6 +11,7 @@ import pytest
 from tests.oracle import assert_same_rows, duckdb_rows
 from tripkit.plans import lake as lk
 from tripkit.plans import warehouse as wh
+from tripkit.schemas import FACT_COLUMNS
 from tripkit.session import read_trip_tables
 from tripkit.sources import lake, warehouse
 
@@ -118,3 +119,39 @@ def test_request_replay_resumes_after_stop(spark, sf_odd, scratch_dir):
     assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == sorted(expected, key=lambda r: r[0])
     inserted = sum(r["rows_inserted"] or 0 for r in out.collect())
     assert inserted == spark.table(table).count()
+
+
+def test_stopped_load_is_completed_from_its_journal(spark, sf_odd, scratch_dir):
+    legacy, modern = read_trip_tables(spark, sf_odd)
+    root = os.path.join(scratch_dir, "lake")
+    lake.ingest(legacy, modern, root, [2019])
+    staged = warehouse.stage_batch(spark, root, 2019).select(*FACT_COLUMNS)
+    expected = Counter(map(tuple, staged.collect()))
+    table, journal = "journal_check", os.path.join(scratch_dir, "journal")
+    warehouse.ensure_fact_table(spark, table, location=os.path.join(scratch_dir, "fact"))
+    # As a stop leaves it: all new rows journalled, one copy of each repeated row appended.
+    staged.write.parquet(journal)
+    staged.distinct().limit(500).write.insertInto(table)
+    assert warehouse.load_batch(spark, root, table, 2019, journal=journal) == sum(expected.values())
+    assert Counter(map(tuple, spark.table(table).select(*FACT_COLUMNS).collect())) == expected
+
+
+def test_compaction_restores_a_batch_from_its_copy(spark, sf_small, scratch_dir):
+    legacy, modern = read_trip_tables(spark, sf_small)
+    root, staging = os.path.join(scratch_dir, "lake"), os.path.join(scratch_dir, "staging")
+    lake.ingest(legacy, modern, root, [2019])
+    rows = lake.read_batch(spark, root, 2019).drop("batch_year")
+    expected = Counter(map(tuple, rows.collect()))
+    rows.write.parquet(f"{staging}/batch_year=2019")
+    # As a stop during the rewrite leaves it: the batch folder holds no rows.
+    spark.createDataFrame([], lake.LAKE_FILE).write.mode("overwrite").parquet(lake.batch_path(root, 2019))
+    lk.compact_lake(spark, root, [2019], staging)
+    assert Counter(map(tuple, lake.read_batch(spark, root, 2019).drop("batch_year").collect())) == expected
+
+
+def test_load_year_extends_a_lasting_table(spark, sf_small, scratch_dir):
+    root, table = os.path.join(scratch_dir, "lake"), "lasting_check"
+    warehouse.ensure_fact_table(spark, table, location=os.path.join(scratch_dir, "fact"))
+    for years in ([2019], [2020], [2020]):
+        loaded = wh.load_year(spark, sf_small, root, table, years)
+    assert_same_rows(loaded, sf_small, wh.LOAD_YEAR_SQL)

@@ -33,10 +33,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables_dir", help="folder holding the trip tables")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--lake-root", help="lasting lake to extend (load_year)")
+    parser.add_argument("--table", help="lasting fact table to extend (load_year)")
+    parser.add_argument("--years", type=int, nargs="+", help="batch years to load (load_year)")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"tripkit {args.job}").getOrCreate()
-    result = job(spark, args.tables_dir)
+    options = {name: getattr(args, name) for name in ("lake_root", "table", "years") if getattr(args, name)}
+    result = job(spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

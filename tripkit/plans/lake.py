@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.plans.shared_sql import KEPT_SQL
-from tripkit.session import read_trip_tables, run_folder
+from tripkit.session import is_written, read_trip_tables, run_folder
 from tripkit.sources import lake
 
 
@@ -56,14 +56,15 @@ FROM kept"""
 def compact_lake(spark: SparkSession, root: str, years: list[int], staging: str) -> None:
     """Rewrite each listed batch folder as exactly one Parquet file.
 
-    Each batch is first copied to ``staging`` (owned by this run) and the
-    folder is then replaced from the copy with a single writer; other batch
-    folders are not touched. The copy keeps the rows safe if the rewrite is
-    interrupted.
+    Each batch is first copied to ``staging`` and the folder is then replaced
+    from the copy with a single writer; other batch folders are not touched.
+    ``staging`` belongs to one compaction: after a stop, call again with the
+    same folder, and batches whose copy is complete are restored from it.
     """
     for year in years:
         copy = f"{staging.rstrip('/')}/batch_year={int(year)}"
-        spark.read.schema(lake.LAKE_FILE).parquet(lake.batch_path(root, year)).write.mode("overwrite").parquet(copy)
+        if not is_written(spark, copy):
+            spark.read.schema(lake.LAKE_FILE).parquet(lake.batch_path(root, year)).write.mode("overwrite").parquet(copy)
         rows = spark.read.schema(lake.LAKE_FILE).parquet(copy)
         rows.repartition(1).write.mode("overwrite").parquet(lake.batch_path(root, year))
 

@@ -44,6 +44,12 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tripkit/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Parquet write to ``folder`` ran to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``{tables_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.fact import dedupe_staged, merge_new, stage
 from tripkit.schemas import FACT, FACT_COLUMNS, FACT_COMMENTS, ddl
+from tripkit.session import is_written
 from tripkit.sources.lake import batch_path, register_external
 
 
@@ -68,7 +69,9 @@ def keys_that_can_match(spark: SparkSession, table: str, staged: DataFrame) -> D
     return _partitions(spark, table, candidate_days(staged)).select("unique_row_id")
 
 
-def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool = False, measure: bool = True) -> int | None:
+def append_new(
+    spark: SparkSession, table: str, staged: DataFrame, dedupe: bool = False, measure: bool = True, journal: str | None = None
+) -> int | None:
     """Insert-only merge of ``staged`` into ``table``; returns rows inserted.
 
     With ``dedupe`` only one row per key of the batch goes in. Rows are
@@ -78,12 +81,26 @@ def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool
     touched partitions (a count served from Parquet footers); the table is
     assumed to have one writer. Without it nothing is counted and None is
     returned.
+
+    ``journal`` names a folder for this one load. The new rows are stored there
+    before they are appended, so a load that stopped half-way is completed by
+    calling again with the same folder: it appends exactly the copies that the
+    table still lacks, and the count is that of an undisturbed load.
     """
     days = candidate_days(staged)
     source = dedupe_staged(staged) if dedupe else staged
     existing = _partitions(spark, table, days)
-    before = existing.count() if measure else 0
     new = merge_new(source, existing.select("unique_row_id")).select(*FACT_COLUMNS)
+    if journal:
+        resumed = is_written(spark, journal)
+        if not resumed:
+            new.write.mode("overwrite").parquet(journal)
+        new = spark.read.schema(FACT).parquet(journal).select(*FACT_COLUMNS)
+        missing = new.exceptAll(existing.select(*FACT_COLUMNS)) if resumed else new
+        missing.hint("rebalance", "start_date").write.insertInto(table)
+        spark.catalog.refreshTable(table)
+        return new.count()
+    before = existing.count() if measure else 0
     new.hint("rebalance", "start_date").write.insertInto(table)
     if not measure:
         return None
@@ -92,11 +109,20 @@ def append_new(spark: SparkSession, table: str, staged: DataFrame, dedupe: bool
 
 
 def load_batch(
-    spark: SparkSession, lake_root: str, table: str, year: int, dedupe: bool = False, measure: bool = True
+    spark: SparkSession,
+    lake_root: str,
+    table: str,
+    year: int,
+    dedupe: bool = False,
+    measure: bool = True,
+    journal: str | None = None,
 ) -> int | None:
-    """Load one lake batch into the fact table; safe to repeat. Returns rows inserted when measured."""
+    """Load one lake batch into the fact table; safe to repeat. Returns rows inserted when measured.
+
+    See ``append_new`` for ``journal``, which makes a load resumable.
+    """
     ensure_fact_table(spark, table)
-    return append_new(spark, table, stage_batch(spark, lake_root, year), dedupe=dedupe, measure=measure)
+    return append_new(spark, table, stage_batch(spark, lake_root, year), dedupe, measure, journal)
 
 
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
@@ -107,10 +133,12 @@ def read_fact(spark: SparkSession, table: str) -> DataFrame:
 def compact_partitions(spark: SparkSession, table: str, staging: str) -> None:
     """Rewrite the table so each ``start_date`` partition holds one file.
 
-    The rows are first copied to ``staging`` (a folder this run owns), then
-    the table is overwritten from that copy with one task per date, so a
-    failure mid-rewrite can be retried from the copy without loss.
+    The rows are first copied to ``staging``, then the table is overwritten
+    from that copy with one task per date. ``staging`` belongs to one
+    compaction: after a stop, call again with the same folder, and the table
+    is restored from the copy if that is complete.
     """
-    spark.table(table).select(*FACT_COLUMNS).write.mode("overwrite").parquet(staging)
+    if not is_written(spark, staging):
+        spark.table(table).select(*FACT_COLUMNS).write.mode("overwrite").parquet(staging)
     copy = spark.read.schema(FACT).parquet(staging).select(*FACT_COLUMNS)
     copy.repartition("start_date").write.mode("overwrite").insertInto(table)
