@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -45,6 +46,19 @@ def test_secrets_are_found_and_redacted(make_documents, odd_rows):
     assert texts[0][0] is None
 
 
+def test_random_keys_are_found_in_texts_that_hold_little_else(make_documents):
+    # All credentials here are made up for the test.
+    draw = random.Random(6)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(30)]
+    line = f"The new key of the bike dock is {keys[0]}"
+    known = "".join(f"api_key={key}\n" for key in keys[1:])
+    texts = ["\n".join(keys), keys[0], line, known + keys[0], "The dock at the river opens again on 12 May, see news/2020/docks/river-dock-opens"]
+    docs = make_documents(list(enumerate(texts)))
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.secrets if s.kind == "random"] for r in find_secrets(docs).collect()}
+    assert found == {0: keys, 1: keys[:1], 2: keys[:1], 3: keys[:1], 4: []}
+    assert {r.doc_id: r.text for r in redact(docs).collect()}[0] == "\n".join(["[SECRET]"] * 30)
+
+
 def test_quality_holds_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{tables}/labels.parquet").dropDuplicates(["doc_id"])

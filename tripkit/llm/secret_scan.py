@@ -2,9 +2,11 @@
 
 A token that no pattern covers is tested as a string over the encoding that its
 characters suggest. Chi-squared uniformity, runs and serial correlation must all
-be compatible with random draws, and the token must be unlikely as ordinary text
-of its document. That last evidence grows with length; a false-discovery rule
-over the document's tokens sets how much of it is needed.
+be compatible with random draws, and the token must be unlikely as ordinary text.
+What is ordinary starts from English prose and is learnt from the rest of the
+document, so keys stand out in texts that hold little else, too. That last
+evidence grows with length; a false-discovery rule over the document's tokens
+sets how much of it is needed.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ ENCODINGS = (
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
     string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 )
+#: Letters in about 500 characters of English prose, one in twenty of them a capital, and some digits.
+LETTERS = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (62, 44, 39, 36, 34, 33, 31, 30, 29, 21, 19, 14, 14, 12, 12, 11, 10, 10, 9, 7, 5, 4, 1, 1, 1, 1), strict=True))
+ORDINARY = dict.fromkeys(string.digits, 1.0) | {c: 0.95 * n for c, n in LETTERS.items()} | {c.upper(): 0.05 * n for c, n in LETTERS.items()}
 
 Span = tuple[int, int, str]
 
@@ -82,19 +87,23 @@ def randomness(token: str, alphabet: str) -> float:
 
 def random_tokens(text: str, taken: list[Span], false_share: float = 0.01, least_random: float = 0.003) -> list[Span]:
     """Tokens outside ``taken`` that pass the tests; about ``false_share`` of them are ordinary text."""
-    tokens = []
+    tokens, secret = [], [(a, b) for a, b, _ in taken]
     for match in TOKEN.finditer(text):
         token = match[0]
-        if any(c.isdigit() for c in token) and any(c.isalpha() for c in token) and not any(a < match.end() and match.start() < b for a, b, _ in taken):
+        if not any(a < match.end() and match.start() < b for a, b, _ in taken):
             alphabet = next((a for a in ENCODINGS if not set(token) - set(a)), None)
             if alphabet and randomness(token, alphabet) >= least_random:
-                tokens.append((match, alphabet))
+                secret.append(match.span())
+                if any(c.isdigit() for c in token) and any(c.isalpha() for c in token):
+                    tokens.append((match, alphabet))
     if not tokens:
         return []
-    # The document's own characters, without the tokens, say how ordinary text looks.
-    usual = Counter(text)
-    for match, _ in tokens:
-        usual.subtract(match[0])
+    # What is neither known as a secret nor looks random says how the document's ordinary text looks.
+    usual, end = Counter(ORDINARY), 0
+    for start, stop in sorted(secret):
+        usual.update(text[end:start])
+        end = max(end, stop)
+    usual.update(text[end:])
     evidence = []
     for match, alphabet in tokens:
         total = sum(usual[c] + 1 for c in alphabet)
