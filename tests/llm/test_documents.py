@@ -108,3 +108,15 @@ def test_packed_pieces_give_back_every_document(make_documents, odd_rows):
         copies = sum(i == doc_id for i, _ in rows)
         assert np.frombuffer(b"".join(bytes(r.ids) for r in own[::copies]), "<u4").tolist() == want
         assert {r.doc_tokens for r in own} == {len(want)}
+
+
+def test_batches_are_full_and_hold_sequences_of_one_length(make_documents, odd_rows):
+    pieces = pack(make_documents(odd_rows).repartition(5), word_tokenizer(), longest=64, batch_tokens=256).collect()
+    buckets = {}
+    for r in sorted(pieces, key=lambda r: r.sequence_id):
+        buckets.setdefault(r.length, []).append(r)
+    assert len(buckets) > 3
+    for length, rows in buckets.items():
+        first = rows[0].sequence_id
+        assert [r.sequence_id for r in rows] == list(range(first, first + len(rows)))
+        assert [r.batch for r in rows] == [k * length // 256 for k in range(len(rows))]

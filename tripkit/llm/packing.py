@@ -2,27 +2,31 @@
 
 A document's token count is written as a sum of powers of two (repeating the
 longest sequence length), and the document is cut into pieces of those lengths.
-Each piece is a sequence of its own: batches take sequences of one length, so
-nothing is padded and no sequence crosses documents.
+Each piece is a sequence of its own, and sequences of equal length share a bucket
+that is dealt into batches: nothing is padded and no sequence crosses documents.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripkit.llm.tables import documents, slices
+from tripkit.llm.tables import documents, keep, slices
 from tripkit.llm.token_counts import LETTERS, RUN_ENDS
 
+#: More sequences than a bucket holds.
+BUCKET = 1 << 40
 #: Parts of a word that the tokenizer encodes independently of each other.
 PART = re.compile(rf"[{LETTERS}]+{RUN_ENDS}|.+", re.DOTALL)
 LETTER_RUN = re.compile(rf"[{LETTERS}]+")
@@ -99,21 +103,37 @@ def binary_pieces(tokens: int, longest: int) -> list[int]:
     return [longest] * whole + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
 
 
-def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def add_batches(pieces: DataFrame, batch_tokens: int) -> DataFrame:
+    """Number the sequences of each length without gaps and deal them into batches.
+
+    ``task`` and ``place`` say which task cut a piece, and how many of its length that
+    task cut before. Only the counts of tasks are summed up, so no sequence is moved.
+    """
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = pieces.groupBy("length", "task").agg(F.count("*").alias("rows"))
+    offsets = counts.select("length", "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    placed = pieces.join(F.broadcast(offsets), ["length", "task"]).withColumn("place", F.col("offset") + F.col("place"))
+    return placed.withColumn("batch", F.expr(f"place div ({batch_tokens} div length)")).withColumn("sequence_id", F.col("length") * BUCKET + F.col("place"))
+
+
+def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1, batch_tokens: int = 1 << 16) -> DataFrame:
     """One row per sequence: its document, the place in it, and its token ids.
 
     Columns: ``doc_id``, ``start`` (the document's ids before it), ``length`` (a
     power of two up to ``longest``, itself one), ``doc_tokens`` (with ``end_id``,
-    which ends every document), ``ids`` (little-endian unsigned 32-bit ids) and
-    ``sequence_id``. A NULL or blank text has the end id alone. Each repeated row
-    is packed for itself; other columns are ignored.
+    which ends every document), ``ids`` (little-endian unsigned 32-bit ids),
+    ``batch`` and ``sequence_id``. Sequences with the same ``length`` and ``batch`` make up
+    a batch of ``batch_tokens`` ids; only the last one of a length can have fewer.
+    ``sequence_id`` counts up without gaps within a length. A NULL or blank text has
+    the end id alone. Each repeated row is packed for itself; other columns are ignored.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
+        task, cut_before = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches, "text"):
             tokens, bounds = encode(encoder, batch.column("text"))
-            rows, starts, lengths, totals, ids = [], [], [], [], []
+            rows, starts, lengths, totals, places, ids = [], [], [], [], [], []
             for row, (begin, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
                 own = np.append(tokens[begin:end], np.uint32(end_id)).astype("<u4").tobytes()
                 start, total = 0, end - begin + 1
@@ -122,16 +142,20 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1)
                     starts.append(start)
                     lengths.append(length)
                     totals.append(total)
+                    places.append(cut_before[length])
+                    cut_before[length] += 1
                     ids.append(own[4 * start : 4 * (start + length)])
                     start += length
-            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, totals)), pa.array(ids, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+            columns = [batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, totals, [task] * len(rows), places)), pa.array(ids, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "doc_tokens", "task", "place", "ids"])
 
     if longest & (longest - 1):
         raise ValueError(f"the longest sequence must be a power of two, not {longest}")
+    if batch_tokens % longest:
+        raise ValueError(f"a batch must hold whole sequences of {longest} ids, not {batch_tokens} ids")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    pieces = docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id())
+    pieces = docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, start long, length long, doc_tokens long, task long, place long, ids binary")
+    return add_batches(keep(pieces), batch_tokens).select("doc_id", "start", "length", "doc_tokens", "ids", "batch", "sequence_id")
 
 
 def word_tokenizer() -> str:
