@@ -155,3 +155,20 @@ def test_load_year_extends_a_lasting_table(spark, sf_small, scratch_dir):
     for years in ([2019], [2020], [2020]):
         loaded = wh.load_year(spark, sf_small, root, table, years)
     assert_same_rows(loaded, sf_small, wh.LOAD_YEAR_SQL)
+
+
+def test_many_requests_load_each_year_once(spark, tmp_path, monkeypatch):
+    loads = []
+
+    def load_batch(spark, lake_root, table, year, journal):
+        loads.append(year)
+        return year
+
+    monkeypatch.setattr(wh.warehouse, "load_batch", load_batch)
+    years = ["2020", " 2019 ", "20x0", "1999", None]
+    requests = spark.createDataFrame([(k, years[k % 5]) for k in range(500)], "request_id long, year_input string")
+    out = wh.replay_requests(spark, requests, {2019, 2020}, "lake", "fact", str(tmp_path / "log")).collect()
+    assert loads == [2020, 2019]
+    assert len(out) == 500
+    assert {r.request_id: r.rows_inserted for r in out if r.rows_inserted} == {0: 2020, 1: 2019}
+    assert [r.status for r in sorted(out)[:5]] == ["loaded", "loaded", "invalid", "no_data", "invalid"]
