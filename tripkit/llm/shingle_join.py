@@ -9,7 +9,8 @@ intersecting the sorted n-gram arrays.
 Within a tile everything is first compared with its most central set. Only where
 that leaves sets unconnected, all pairs of different components are compared in
 blocks. So a large group of copies costs about one comparison for each copy, and
-no link between components is missed.
+no link between sets that meet is missed. Similar sets can fail to meet: those
+right at the limit about once in a million.
 """
 
 from __future__ import annotations
