@@ -13,7 +13,7 @@ once. The slices ask for the counts of the pairs they hold, each pair once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tripkit.llm.tables import documents, keep, slices
-from tripkit.llm.units import cut, encode_units, gather
+from tripkit.llm.units import byte_level_encoder, byte_symbols, cut, distinct, encode_units, gather
 
 #: Copies of a text are dealt to so many groups, so that no task gets all of them.
 SPREAD = 64
@@ -45,24 +45,17 @@ SLICE = {
 }
 
 
-def _byte_symbols() -> dict[str, int]:
-    """The characters by which byte-level tokenizers write bytes: themselves if printable, else those from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in printable]
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
-
-
 class Side:
     """One tokenizer: the ids of units, and the bytes and the decimal number of each id."""
 
-    def __init__(self, encode, line_end: int, spelled: list[bytes]):
-        self.encode, self.line_end = encode, line_end
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], spelled: list[bytes]):
+        self.encode = encode
         self.lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
         self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
 
-    def tokens(self, units: list[str], data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tokens(self, units: list[bytes], data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all units in a row, how many each unit has, and which units their bytes spell."""
-        found = encode_units(units, self.encode, self.line_end)
+        found = self.encode(units)
         counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
         spelled, token_ends = gather(self.bytes, self.lengths, ids)
@@ -84,11 +77,7 @@ def sides(byte_level: str, pieces: str) -> tuple[Side, Side]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(byte_level)
     tokenizer.encode_special_tokens = True
-    symbols = _byte_symbols()
-
-    def encode_bytes(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
+    symbols = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     spelled = [bytes(symbols[c] for c in name) if all(c in symbols for c in name) else name.encode() for name in names]
 
@@ -100,7 +89,8 @@ def sides(byte_level: str, pieces: str) -> tuple[Side, Side]:
 
     ids = range(model.get_piece_size())
     words = [bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in zip(ids, map(model.id_to_piece, ids), strict=True)]
-    return Side(encode_bytes, encode_bytes(["\n"])[0][0], spelled), Side(encode_pieces, model.encode("\n")[1], words)
+    line_end = model.encode("\n")[1]
+    return Side(byte_level_encoder(tokenizer), spelled), Side(lambda units: encode_units([unit.decode() for unit in units], encode_pieces, line_end), words)
 
 
 def _rows_of(counts: np.ndarray) -> np.ndarray:
@@ -111,10 +101,9 @@ class AlignedUnits:
     """The groups and links of distinct units."""
 
     def __init__(self, units: list[bytes], a: Side, b: Side):
-        texts = [unit.decode() for unit in units]
         data = np.frombuffer(b"".join(units), np.uint8)
         ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))])
-        found = [side.tokens(texts, data, ends) for side in (a, b)]
+        found = [side.tokens(units, data, ends) for side in (a, b)]
         self.right = found[0][2] & found[1][2]
         if not self.right.all():  # the bytes of the others don't line up
             kept = np.flatnonzero(self.right)
@@ -165,7 +154,7 @@ def _align(texts: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         a, b = sides(byte_level, pieces)
         for batch in slices(batches, "text"):
             coded, bounds = cut(pc.binary_join_element_wise(" ", batch.column("text"), ""))
-            units, codes = AlignedUnits(coded.dictionary.to_pylist(), a, b), coded.indices.to_numpy()
+            units, codes = AlignedUnits(distinct(coded), a, b), coded.indices.to_numpy()
             wrong = _sums(~units.right[codes], bounds) > 0
             if wrong.any():  # these texts have no tokens
                 codes = codes[~np.repeat(wrong, np.diff(bounds))]

@@ -34,11 +34,17 @@ _PRICES = (1 << 16) // np.minimum(COUNTS[:, None], BLOCK - np.arange(BLOCK)).ast
 
 
 def _choices(ids: np.ndarray) -> np.ndarray:
-    """For each place in each block, the selector that takes the fewest bytes an id from there on."""
+    """For each place in each block, the selector that takes the fewest bytes an id from there on.
+
+    Widths that less than a quarter of the ids fit are left out.
+    """
     best = np.full((len(ids), BLOCK), np.iinfo(np.int32).max, np.int32)
     wide = np.zeros((len(ids), ids.shape[1] + 1), np.int16)
     for selector, (count, width) in enumerate(zip(COUNTS, WIDTHS, strict=True)):
-        np.cumsum(ids >= (1 << int(width)) - 1, axis=1, out=wide[:, 1:])
+        over = ids >= (1 << int(width)) - 1
+        if np.count_nonzero(over) > 0.75 * ids.size and width < 30:
+            continue
+        np.cumsum(over, axis=1, out=wide[:, 1:])
         price = (wide[:, count : count + BLOCK] - wide[:, :BLOCK]).astype(np.int32)
         price += 2  # a word is as long as two escapes
         price *= _PRICES[selector]
@@ -55,27 +61,26 @@ def encode(ids: np.ndarray) -> Coded:
     held = np.zeros((blocks, BLOCK + COUNTS[0]), np.uint64)  # a block's last word may reach beyond it
     held[:, :BLOCK].flat[: len(ids)] = ids
     choice = _choices(held.astype(np.uint32))
-    at, rows, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
+    taken = np.zeros((blocks, BLOCK), np.uint8)  # the selector plus one, where a word starts
+    at, rows = np.zeros(blocks, np.int64), np.arange(blocks)
     while len(rows):
-        picked = choice[rows, at[rows]]
-        steps.append((rows, at[rows], picked))
-        at[rows] += COUNTS[picked]
+        own = at[rows]
+        picked = choice[rows, own]
+        taken[rows, own] = picked + 1
+        at[rows] = own + COUNTS[picked]
         rows = rows[at[rows] < n_ids[rows]]
-    if not steps:
-        return Coded(0, *[np.zeros(0, kind) for kind in ("<u8", "<i4", "<u4", "<i4")])
-    row, place, selectors = (np.concatenate(x) for x in zip(*steps, strict=True))
-    order = np.lexsort((place, row))
-    row, place, selectors = row[order], place[order], selectors[order]
+    row, place = np.nonzero(taken)
+    selectors = taken[row, place] - 1
     words = selectors.astype(np.uint64) << np.uint64(60)
     escaped = np.zeros(held.shape, bool)
+    flat, first = held.ravel(), row * held.shape[1] + place
     for selector in np.unique(selectors):
         count, width = COUNTS[selector], WIDTHS[selector]
         own = np.flatnonzero(selectors == selector)
-        across = place[own][:, None] + np.arange(count)
-        down = row[own][:, None]
+        places = first[own][:, None] + np.arange(count)
         most = np.uint64((1 << int(width)) - 1)
-        values = held[down, across]
-        escaped[down, across] = values >= most
+        values = flat.take(places)
+        escaped.flat[places[values >= most]] = True
         words[own] |= np.bitwise_or.reduce(np.minimum(values, most) << (np.arange(count) * width).astype(np.uint64), axis=1)
     return Coded(
         len(ids),

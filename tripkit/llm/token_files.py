@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tripkit.llm import simple8b
 from tripkit.llm.tables import documents, slices
-from tripkit.llm.units import cut, encode_units, gather
+from tripkit.llm.units import byte_level_encoder, cut, distinct, gather
 from tripkit.session import run_folder
 
 CHUNK = "part int, start long, doc_ids array<long>, lengths array<long>, words binary, word_offsets array<int>, escapes binary, escape_offsets array<int>"
@@ -32,29 +32,26 @@ class UnitEncoder:
     def __init__(self, path: str, most: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.line_end = self._encode(["\n"])[0][0]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.encode_units = byte_level_encoder(self.tokenizer, self.kind)
         self.most = most
         self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids start (and the last ends)."""
-        units, bounds = cut(texts, self.special)
-        distinct = units.dictionary.to_pylist()
-        new = [unit for unit in distinct if unit not in self.known]
+        coded, bounds = cut(texts, self.special)
+        units = distinct(coded)
+        new = [unit for unit in units if unit not in self.known]
         if len(self.known) + len(new) > self.most:
             self.known.clear()
-            new = distinct
-        self.known.update(zip(new, encode_units([unit.decode() for unit in new], self._encode, self.line_end, self.kind), strict=True))
-        found = [self.known[unit] for unit in distinct]
+            new = units
+        self.known.update(zip(new, self.encode_units(new), strict=True))
+        found = [*map(self.known.__getitem__, units)]
         for unit in new:
             if len(unit) > 200:
                 del self.known[unit]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
-        ids, ends = gather(np.frombuffer(b"".join(found), self.kind), lengths, units.indices.to_numpy())
+        ids, ends = gather(np.frombuffer(b"".join(found), self.kind), lengths, coded.indices.to_numpy())
         return ids, ends[bounds]
 
 
@@ -143,7 +140,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     offsets = held.select("part", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before"))
     found = chunks.mapInArrow(decode, "part int, doc_id long, start long, n_tokens long, ids binary")
-    return found.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(offsets), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
