@@ -108,12 +108,15 @@ def add_batches(pieces: DataFrame, batch_tokens: int) -> DataFrame:
 
     ``task`` and ``place`` say which task cut a piece, and how many of its length that
     task cut before. Only the counts of tasks are summed up, so no sequence is moved.
+    Sequences that follow each other go to different batches, so each batch draws on the
+    whole corpus and copies of a document, which are stored together, are parted.
     """
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    batches = F.ceil(F.sum("rows").over(Window.partitionBy("length")) * F.col("length") / batch_tokens).alias("batches")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("rows"))
-    offsets = counts.select("length", "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"))
+    offsets = counts.select("length", "task", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset"), batches)
     placed = pieces.join(F.broadcast(offsets), ["length", "task"]).withColumn("place", F.col("offset") + F.col("place"))
-    return placed.withColumn("batch", F.expr(f"place div ({batch_tokens} div length)")).withColumn("sequence_id", F.col("length") * BUCKET + F.col("place"))
+    return placed.withColumn("batch", F.col("place") % F.col("batches")).withColumn("sequence_id", F.col("length") * BUCKET + F.col("place"))
 
 
 def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1, batch_tokens: int = 1 << 16) -> DataFrame:
@@ -123,7 +126,7 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1,
     power of two up to ``longest``, itself one), ``doc_tokens`` (with ``end_id``,
     which ends every document), ``ids`` (little-endian unsigned 32-bit ids),
     ``batch`` and ``sequence_id``. Sequences with the same ``length`` and ``batch`` make up
-    a batch of ``batch_tokens`` ids; only the last one of a length can have fewer.
+    a batch of up to ``batch_tokens`` ids; those of one length differ by one sequence at most.
     ``sequence_id`` counts up without gaps within a length. A NULL or blank text has
     the end id alone. Each repeated row is packed for itself; other columns are ignored.
     """

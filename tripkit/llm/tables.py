@@ -23,6 +23,11 @@ def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "embeddings")
 
 
+def pass_small_batches(spark: SparkSession, most: str = "4m") -> None:
+    """Hand texts to Python in batches of ``most`` bytes, so that many rows of long texts don't fill an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -29,7 +29,7 @@ CHUNK = "part int, start long, doc_ids array<long>, lengths array<long>, words b
 class UnitEncoder:
     """Token ids of texts for byte-level tokenizers, remembering up to ``most`` distinct units."""
 
-    def __init__(self, path: str, most: int = 300_000):
+    def __init__(self, path: str, most: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
