@@ -9,12 +9,13 @@ filled, the last one in part.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripkit.llm.tables import documents, keep, small_side, word_count
+from tripkit.llm.tables import WORD, documents, keep, small_side, word_count
 
 SEED = 17
+IN_LAST_CELL = "coalesce(cell = end_cell, false)"
 
 
 def fill(sources: DataFrame, epochs: int) -> DataFrame:
@@ -36,23 +37,23 @@ def fill(sources: DataFrame, epochs: int) -> DataFrame:
     return ranked.withColumn("target", F.when(F.col("clamped"), limit.cast("double")).otherwise(rest["level"] * F.col("weight"))).drop("level", "clamped")
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3, seed: int = SEED) -> DataFrame:
-    """Words that the mix takes of every document.
+def _same_source() -> Column:
+    return F.col("source").eqNullSafe(F.col("plan_source"))
 
-    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (its source's), ``whole`` (times the whole document is taken), ``part`` (words
-    of one more, partial repetition) and ``taken`` (words, repeats counted).
-    Sources in code point order, NULL last as a source of its own, take the
-    weights in turn. Empty and NULL texts have size 0 and are never taken.
-    Repeated rows count each for themselves.
-    """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    sized = keep(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumns(
-            {"high": F.pmod(F.shiftright(draw, 8), F.lit(256)), "low": F.pmod(draw, F.lit(256))}
-        )
-    )
-    cells = keep(sized.groupBy("source", "high", "low").agg(F.sum("size").alias("words")))
+
+def _cell(seed: int) -> Column:
+    """A document's place in the random order, by its id: one of 65,536 cells."""
+    return F.pmod(F.shiftright(F.xxhash64(F.lit(seed), "doc_id"), 8), F.lit(256)) * 256 + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(256))
+
+
+def _sized(docs: DataFrame, seed: int) -> DataFrame:
+    return keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _cell(seed).alias("cell")))
+
+
+def _plan(sized: DataFrame, weights: tuple[int, ...], epochs: int) -> DataFrame:
+    """One row per source: its target, its whole repetitions, and the cell where its fraction ends."""
+    halves = {"high": F.expr("cell div 256"), "low": F.col("cell") % 256}
+    cells = keep(sized.withColumns(halves).groupBy("source", "high", "low").agg(F.sum("size").alias("words")))
     turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
     totals = cells.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = fill(totals.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (turn + 1).cast("int"))), epochs)
@@ -63,12 +64,11 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3,
         .drop("weight")
         .withColumnRenamed("source", "plan_source")
     )
-    same_source = F.col("source").eqNullSafe(F.col("plan_source"))
 
     # The cell of the random order in which each source's fraction ends.
     highs = cells.groupBy("source", "high").agg(F.sum("words").alias("words"))
     up_to_high = Window.partitionBy("source").orderBy("high")
-    reached = highs.withColumn("before", F.sum("words").over(up_to_high) - F.col("words")).join(planned, same_source)
+    reached = highs.withColumn("before", F.sum("words").over(up_to_high) - F.col("words")).join(planned, _same_source())
     in_high = reached.where("fraction > before and fraction <= before + words").select("source", "high", "before", "fraction")
     lows = (
         small_side(in_high)
@@ -81,17 +81,29 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3,
         .where("fraction > before and fraction <= before + words")
         .select(F.col("source").alias("end_source"), (F.col("high") * 256 + F.col("low")).alias("end_cell"), "before")
     )
-    plan = planned.join(ends, F.col("plan_source").eqNullSafe(F.col("end_source")), "left").drop("end_source")
+    return keep(planned.join(ends, F.col("plan_source").eqNullSafe(F.col("end_source")), "left").drop("end_source"))
 
-    cell = F.col("high") * 256 + F.col("low")
-    placed = sized.join(small_side(keep(plan)), same_source).withColumn("cell", cell)
-    last = F.col("cell") == F.col("end_cell")
-    others = placed.where(~F.coalesce(last, F.lit(False))).withColumn(
-        "part", F.when(F.col("cell") < F.col("end_cell"), F.col("size")).otherwise(0)
-    )
+
+def _fill_up(ending: DataFrame) -> DataFrame:
+    """Add ``part`` to the documents of the cells where fractions end: each is taken until its source's fraction is full."""
     filled = F.sum("size").over(Window.partitionBy("source").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    ending = placed.where(last).withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("fraction") - F.col("before") - filled)))
-    return others.unionByName(ending).select(
+    return ending.withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), F.col("fraction") - F.col("before") - filled)))
+
+
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3, seed: int = SEED) -> DataFrame:
+    """Words that the mix takes of every document.
+
+    Columns: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
+    (its source's), ``whole`` (times the whole document is taken), ``part`` (words
+    of one more, partial repetition) and ``taken`` (words, repeats counted).
+    Sources in code point order, NULL last as a source of its own, take the
+    weights in turn. Empty and NULL texts have size 0 and are never taken.
+    Repeated rows count each for themselves.
+    """
+    sized = _sized(docs, seed)
+    placed = sized.join(small_side(_plan(sized, weights, epochs)), _same_source())
+    others = placed.where(f"not {IN_LAST_CELL}").withColumn("part", F.when(F.col("cell") < F.col("end_cell"), F.col("size")).otherwise(0))
+    return others.unionByName(_fill_up(placed.where(IN_LAST_CELL))).select(
         "doc_id", "source", "size", "source_size", "target", "whole", "part", (F.col("whole") * F.col("size") + F.col("part")).alias("taken")
     )
 
@@ -105,10 +117,14 @@ def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epoc
     """``docs`` with each row as often as the mix takes it.
 
     Texts are not cut: a partial repetition counts as a whole one from half of the
-    document on. Documents without words have no place in the mix. An id that
-    repeats takes the largest number among its rows.
+    document on. Documents without words have no place in the mix. Each row is placed by
+    its id and source alone, so texts stay where they are; only those of the cells where
+    a fraction ends are sorted.
     """
-    taken = mix(docs, weights, epochs, seed).where("taken > 0").withColumn("times", (F.col("whole") + (2 * F.col("part") >= F.col("size")).cast("int")).cast("int"))
-    times = keep(taken.where("times > 0").groupBy(F.col("doc_id").alias("mix__doc")).agg(F.max("times").alias("mix__times")))
-    again = F.explode(F.sequence(F.lit(1), F.col("mix__times"))).alias("mix__turn")
-    return docs.join(times, F.col("doc_id").eqNullSafe(F.col("mix__doc"))).select(*docs.columns, again).drop("mix__turn")
+    rows = docs.select("doc_id", "source", _cell(seed).alias("cell"), F.struct(*docs.columns).alias("row"))
+    placed = rows.where(F.col("row.text").rlike(WORD)).join(small_side(_plan(_sized(docs, seed), weights, epochs)), _same_source())
+    others = placed.where(f"not {IN_LAST_CELL}").withColumn("times", F.col("whole") + F.coalesce(F.col("cell") < F.col("end_cell"), F.lit(False)).cast("int"))
+    ending = _fill_up(placed.where(IN_LAST_CELL).withColumn("size", word_count(F.col("row.text"))))
+    ending = ending.withColumn("times", F.col("whole") + (2 * F.col("part") >= F.col("size")).cast("int"))
+    taken = others.select("row", "times").union(ending.select("row", "times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
