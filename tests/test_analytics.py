@@ -84,15 +84,15 @@ def test_heavy_routes_meet_bounds(spark, sf_small, sf_odd, which):
         assert abs(n - exact[route]) <= 0.001 * total
 
 
-def test_misra_gries_bound_on_skewed_input(spark):
+def test_heavy_route_is_found_in_skewed_input(spark):
     # Made-up routes: one hot route holds a third of the rows.
     rows = [("Hot", "Spot")] * 3000 + [(f"S{i % 97}", f"E{i % 89}") for i in range(6000)]
     fact = spark.createDataFrame(rows, "start_station_name string, end_station_name string").repartition(6)
     from tripkit.operators.approx import heavy_routes
 
-    got = {(r[0], r[1]): r[2] for r in heavy_routes(fact, report_share=0.0075, k=50).collect()}
+    got = {(r[0], r[1]): r[2] for r in heavy_routes(fact, report_share=0.0075, tracked=500).collect()}
     assert ("Hot", "Spot") in got
-    assert abs(got[("Hot", "Spot")] - 3000) <= len(rows) / 51
+    assert abs(got[("Hot", "Spot")] - 3000) <= 3.5 * len(rows) / (0.75 * 512)  # the error bound of Spark's sketch
 
 
 def test_sampled_volume_is_close(spark, sf_odd):

@@ -16,8 +16,9 @@ def test_name_variants_ignore_case_and_surrounding_blanks(spark):
     # Made-up station names: spaces, a tab, a no-break space and upper case around one dock.
     names = [("Alder St",), (" Alder St",), ("ALDER ST\t",), ("Alder St\u00a0",), ("Birch Ave",), (None,)]
     df = spark.createDataFrame(names, "station string")
-    out = {r["norm"]: (r["variants"], r["trips"]) for r in name_variants(df).collect()}
-    assert out == {"alder st": (sorted([" Alder St", "ALDER ST\t", "Alder St", "Alder St\u00a0"]), 4)}
+    trips = spark.createDataFrame([(a, None) for (a,) in names] + [("Alder St", "ALDER ST\t"), ("Birch Ave", " Alder St")], "start_station_name string, end_station_name string")
+    out = {r["norm"]: (r["variants"], r["trips"]) for r in name_variants(trips).collect()}
+    assert out == {"alder st": (sorted([" Alder St", "ALDER ST\t", "Alder St", "Alder St\u00a0"]), 6)}
     norm = df.select(normalized_name(F.col("station")).alias("n")).collect()
     assert [r["n"] for r in norm][:4] == ["alder st"] * 4
 

@@ -43,6 +43,24 @@ def grid_cells(rows: DataFrame, keys: list[str], cell: float = 0.001) -> DataFra
     )
 
 
+def compare_months(rows: DataFrame, before: tuple[int, int], after: tuple[int, int], cell: float = 0.001) -> DataFrame:
+    """Trips and weights of each grid square in two calendar months, and how its weight changed.
+
+    A weight is relative to the month's busiest square; in a month without trips all are 0.
+    """
+    scale = F.lit(1.0 / cell)
+    in_month = [(F.col("year") == year) & (F.col("month") == month) for year, month in (before, after)]
+    cells = (
+        rows.filter(in_month[0] | in_month[1])
+        .groupBy(F.floor(F.col("start_lat") * scale).cast("bigint").alias("lat_cell"), F.floor(F.col("start_lng") * scale).cast("bigint").alias("lng_cell"))
+        .agg(F.count_if(in_month[0]).alias("trips_before"), F.count_if(in_month[1]).alias("trips_after"))
+    )
+    weights = {
+        f"weight_{side}": F.coalesce(F.try_divide(F.col(f"trips_{side}"), cells.agg(F.max(f"trips_{side}")).scalar()), F.lit(0.0)) for side in ("before", "after")
+    }
+    return cells.withColumns(weights).withColumn("change", F.col("weight_after") - F.col("weight_before"))
+
+
 def normalize(cells: DataFrame, scope: list[str], count_col: str = "trips", name: str = "weight") -> DataFrame:
     """Add ``count / max(count)`` within each ``scope`` group; weights lie in (0, 1]."""
     peaks = cells.groupBy(*scope).agg(F.max(count_col).alias("_peak"))

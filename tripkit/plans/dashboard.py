@@ -1,10 +1,9 @@
 """Dashboard jobs: ridership figures over the loaded trips.
 
-Each job reads the two trip tables from ``tables_dir``, derives the fact
-table's rows (what loading every batch year once leaves in it; see
-``tripkit.operators.fact.fact_rows``) and computes one report. Over a
-materialized fact table, call the ``tripkit.operators.reports`` function on
-``spark.table(...)`` instead.
+Each job computes one report over the loaded trips. They come from the stored fact
+table that the session setting ``spark.tripkit.factTable`` names. Without one, they
+are derived from the two trip tables in ``tables_dir``: what loading every batch
+year once leaves in the table (see ``tripkit.operators.fact.fact_rows``).
 
 Each ``*_SQL`` constant states the same result in DuckDB SQL over the trip
 tables; the tests compare both.
@@ -17,12 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tripkit.operators import reports
 from tripkit.operators.clean import cleaned_trips
 from tripkit.operators.fact import fact_rows
+from tripkit.operators.figures import dashboard_figures
 from tripkit.plans.shared_sql import LOADED_TRIPS_SQL, MONTHLY_VOLUME_CTE
-from tripkit.session import read_trip_tables
+from tripkit.plans.warehouse import load_year
+from tripkit.session import read_trip_tables, use_utc
+from tripkit.sources.warehouse import read_fact
+
+#: Session setting that names a stored fact table for all reports.
+FACT_TABLE = "spark.tripkit.factTable"
 
 
 def loaded_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact-table rows after every batch year of ``tables_dir`` is loaded once."""
+    """Rows of the session's fact table, or those after every batch year of ``tables_dir`` is loaded once."""
+    table = spark.conf.get(FACT_TABLE, None)
+    if table:
+        use_utc(spark)
+        return read_fact(spark, table)
     legacy, modern = read_trip_tables(spark, tables_dir)
     return fact_rows(cleaned_trips(legacy, modern))
 
@@ -302,3 +311,37 @@ def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 DURATION_HISTOGRAM_SQL = LOADED_TRIPS_SQL + """
 SELECT year, CAST(floor(tripduration / 300) AS BIGINT) AS bucket, CAST(count(*) AS BIGINT) AS trips
 FROM fact WHERE year IS NOT NULL AND tripduration IS NOT NULL GROUP BY ALL"""
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """All dashboard figures from one scan of the stored fact table.
+
+    ``table`` names an existing fact table, from which everything is read. Without it,
+    and without one set for the session, all batch years are loaded into a new table first.
+    """
+    use_utc(spark)
+    table = table or spark.conf.get(FACT_TABLE, None)
+    return dashboard_figures(read_fact(spark, table) if table else load_year(spark, tables_dir))
+
+
+REFRESH_DASHBOARD_SQL = LOADED_TRIPS_SQL + """,
+shares AS (
+  SELECT kind, year, item, count(*) / sum(count(*)) OVER (PARTITION BY kind, year) AS share
+  FROM (SELECT 'usertype_share' AS kind, year, usertype AS item FROM fact
+        UNION ALL SELECT 'member_casual_share', year, member_casual FROM fact
+        UNION ALL SELECT 'gender_share', year, CASE gender WHEN 1 THEN 'male' WHEN 2 THEN 'female' ELSE 'unspecified' END
+                  FROM fact WHERE gender IS NOT NULL)
+  WHERE year IS NOT NULL AND item IS NOT NULL GROUP BY kind, year, item),
+genders AS (SELECT year, count(*) FILTER (WHERE gender = 1) AS m, count(*) FILTER (WHERE gender = 2) AS f
+            FROM fact WHERE year IS NOT NULL AND gender IS NOT NULL GROUP BY year)
+SELECT 'total_trips' AS figure, 'all' AS period, 'all' AS item, CAST(count(*) AS DOUBLE) AS value FROM fact
+UNION ALL SELECT 'avg_trip_minutes', CAST(year AS VARCHAR), 'all', avg(CAST(tripduration AS DOUBLE) / 60) FROM fact WHERE year IS NOT NULL GROUP BY year
+UNION ALL SELECT 'monthly_trip_volume', printf('%d-%02d', year, month), 'all', count(*) FROM fact WHERE year IS NOT NULL GROUP BY year, month
+UNION ALL SELECT * FROM (SELECT 'top_start_stations', 'all', start_station_name, count(*) AS n FROM fact
+                         WHERE start_station_name IS NOT NULL GROUP BY start_station_name ORDER BY n DESC, start_station_name LIMIT 10)
+UNION ALL SELECT kind, CAST(year AS VARCHAR), item, share FROM shares
+UNION ALL SELECT 'gender_share', CAST(g.year AS VARCHAR), i.item, 0 FROM genders g, (VALUES ('male'), ('female'), ('unspecified')) i(item)
+          WHERE NOT EXISTS (SELECT 1 FROM shares s WHERE s.kind = 'gender_share' AND s.year = g.year AND s.item = i.item)
+UNION ALL SELECT 'gender_share', CAST(year AS VARCHAR), 'ratio', m / nullif(f, 0) FROM genders
+UNION ALL SELECT 'age_distribution', CAST(year AS VARCHAR), CAST(year - birth_year AS VARCHAR), count(*) FROM fact
+          WHERE year IS NOT NULL AND birth_year IS NOT NULL GROUP BY year, year - birth_year"""

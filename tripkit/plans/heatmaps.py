@@ -99,3 +99,18 @@ HEAT_CELLS_BY_YEAR_SQL = LOADED_TRIPS_SQL + """
 SELECT year, month, start_lat, start_lng, CAST(count(*) AS BIGINT) AS trips,
        count(*) / max(count(*)) OVER (PARTITION BY year) AS weight
 FROM fact WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month, start_lat, start_lng"""
+
+
+def heat_month_comparison(spark: SparkSession, tables_dir: str, before: tuple[int, int] = (2019, 1), after: tuple[int, int] = (2020, 12)) -> DataFrame:
+    """How the start heat on a 0.001-degree grid shifted from one calendar month to another."""
+    return heat.compare_months(loaded_trips(spark, tables_dir), before, after)
+
+
+HEAT_MONTH_COMPARISON_SQL = LOADED_TRIPS_SQL + """,
+cells AS (
+  SELECT CAST(floor(start_lat * 1000) AS BIGINT) AS lat_cell, CAST(floor(start_lng * 1000) AS BIGINT) AS lng_cell,
+         count(*) FILTER (WHERE year = 2019) AS b, count(*) FILTER (WHERE year = 2020) AS a
+  FROM fact WHERE (year = 2019 AND month = 1) OR (year = 2020 AND month = 12) GROUP BY ALL)
+SELECT lat_cell, lng_cell, b AS trips_before, a AS trips_after, coalesce(b / nullif(max(b) OVER (), 0), 0) AS weight_before,
+       coalesce(a / nullif(max(a) OVER (), 0), 0) AS weight_after, weight_after - weight_before AS change
+FROM cells"""

@@ -14,12 +14,13 @@ from tripkit.session import read_trip_tables
 def station_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station names that differ only in case or surrounding blanks."""
     legacy, modern = read_trip_tables(spark, tables_dir)
-    return stations.name_variants(stations.both_ends(trips(legacy, modern)))
+    return stations.name_variants(trips(legacy, modern))
 
 
 STATION_NAME_VARIANTS_SQL = TRIPS_SQL + """,
-names AS (SELECT start_station_name AS name FROM trips UNION ALL SELECT end_station_name FROM trips)
-SELECT lower(trim(name)) AS norm, list(DISTINCT name ORDER BY name) AS variants, CAST(count(*) AS BIGINT) AS trips
+numbered AS (SELECT row_number() OVER () AS trip, start_station_name, end_station_name FROM trips),
+names AS (SELECT trip, start_station_name AS name FROM numbered UNION ALL SELECT trip, end_station_name FROM numbered)
+SELECT lower(trim(name)) AS norm, list(DISTINCT name ORDER BY name) AS variants, CAST(count(DISTINCT trip) AS BIGINT) AS trips
 FROM names WHERE name IS NOT NULL GROUP BY lower(trim(name)) HAVING count(DISTINCT name) >= 2"""
 
 
@@ -55,3 +56,69 @@ pos AS (SELECT start_station_name AS station, start_lat AS lat, start_lng AS lng
           GROUP BY start_station_name, start_lat, start_lng) WHERE r = 1)
 SELECT u.station, trips_started, trips_ended, lat, lng, first_seen, last_seen
 FROM usage u LEFT JOIN pos p ON u.station = p.station"""
+
+
+def station_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's trips by the month in which their start station opened."""
+    return stations.station_expansion(loaded_trips(spark, tables_dir))
+
+
+STATION_EXPANSION_SQL = LOADED_TRIPS_SQL + """,
+monthly AS (SELECT lower(trim(start_station_name)) AS station, year, month, count(*) AS n FROM fact
+            WHERE year IS NOT NULL AND month IS NOT NULL AND start_station_name IS NOT NULL GROUP BY ALL),
+opened AS (SELECT station, min(year * 12 + month - 1) AS m FROM monthly GROUP BY station)
+SELECT CAST(m // 12 AS BIGINT) AS open_year, CAST(m % 12 + 1 AS BIGINT) AS open_month, year, month,
+       CAST(count(*) AS BIGINT) AS stations, CAST(sum(n) AS BIGINT) AS trips
+FROM monthly JOIN opened USING (station) GROUP BY ALL"""
+
+
+def rider_age_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median stated rider age per start station and year."""
+    return stations.rider_age_by_station(loaded_trips(spark, tables_dir))
+
+
+RIDER_AGE_BY_STATION_SQL = LOADED_TRIPS_SQL + """
+SELECT year, start_station_name, median(year - birth_year) AS median_age, CAST(count(*) AS BIGINT) AS trips
+FROM fact WHERE year IS NOT NULL AND birth_year IS NOT NULL AND start_station_name IS NOT NULL GROUP BY year, start_station_name"""
+
+
+def station_id_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legacy and modern ids that belong to each station name."""
+    return stations.id_crosswalk(*read_trip_tables(spark, tables_dir))
+
+
+STATION_ID_CROSSWALK_SQL = """
+WITH used AS (
+  SELECT start_station_id AS old, NULL AS new, start_station_name AS name FROM legacy_trips
+  UNION ALL SELECT end_station_id, NULL, end_station_name FROM legacy_trips
+  UNION ALL SELECT NULL, start_station_id, start_station_name FROM modern_trips
+  UNION ALL SELECT NULL, end_station_id, end_station_name FROM modern_trips),
+usual AS (
+  SELECT old, new, lower(trim(name)) AS station FROM used WHERE name IS NOT NULL AND coalesce(CAST(old AS VARCHAR), new) IS NOT NULL
+  GROUP BY old, new, lower(trim(name))
+  QUALIFY row_number() OVER (PARTITION BY old, new ORDER BY count(*) DESC, lower(trim(name))) = 1)
+SELECT station, coalesce(list(old ORDER BY old) FILTER (WHERE old IS NOT NULL), []) AS legacy_ids,
+       coalesce(list(new ORDER BY new) FILTER (WHERE new IS NOT NULL), []) AS modern_ids
+FROM usual GROUP BY station"""
+
+
+def bike_relocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes brought to and taken from each station between trips, per month."""
+    return stations.bike_relocations(read_trip_tables(spark, tables_dir)[0])
+
+
+BIKE_RELOCATIONS_SQL = """
+WITH once AS (SELECT DISTINCT bikeid, timezone('UTC', starttime) AS starttime, stoptime, start_station_id, end_station_id
+              FROM legacy_trips WHERE bikeid IS NOT NULL AND starttime IS NOT NULL),
+steps AS (
+  SELECT end_station_id AS source, lead(start_station_id) OVER w AS target, lead(starttime) OVER w AS moved_at FROM once
+  WINDOW w AS (PARTITION BY bikeid ORDER BY starttime NULLS FIRST, stoptime NULLS FIRST, start_station_id NULLS FIRST, end_station_id NULLS FIRST)),
+sides AS (SELECT moved_at, source AS station_id, 0 AS i FROM steps WHERE source != target UNION ALL SELECT moved_at, target, 1 FROM steps WHERE source != target)
+SELECT CAST(year(moved_at) AS INTEGER) AS year, CAST(month(moved_at) AS INTEGER) AS month, station_id, CAST(sum(i) AS BIGINT) AS moved_in,
+       CAST(sum(1 - i) AS BIGINT) AS moved_out, CAST(sum(2 * i - 1) AS BIGINT) AS net
+FROM sides GROUP BY ALL"""
+
+
+def station_daily_flow_forecast(spark: SparkSession, tables_dir: str, first_day: str = "2020-01-01", last_day: str = "2020-12-31") -> DataFrame:
+    """Next-day departures and arrivals per station, forecast from the days before."""
+    return stations.flow_forecast(loaded_trips(spark, tables_dir), first_day, last_day)

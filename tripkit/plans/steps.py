@@ -103,11 +103,12 @@ FROM trips GROUP BY batch_year"""
 def drop_identifiers_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept trips without station ids, bike id and ride id (source file kept)."""
     legacy, modern = read_trip_tables(spark, tables_dir)
-    out = drop_identifiers(within_bounds(with_calendar(trips(legacy, modern))))
-    return _trip_columns(out)
+    return drop_identifiers(within_bounds(with_calendar(trips(legacy, modern))))
 
 
-DROP_IDENTIFIERS_SQL = FILTER_SERVICE_AREA_SQL
+DROP_IDENTIFIERS_SQL = KEPT_SQL + """
+SELECT tripduration, started_at, ended_at, start_station_name, start_lat, start_lng, end_station_name, end_lat, end_lng,
+       usertype, birth_year, gender, batch_year, source_file, rideable_type, member_casual, year, month FROM kept"""
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,9 +97,13 @@ def ingest_rows(
     One pass: rows are counted per batch before and after the area filter by
     observed metrics while the write runs, so the input is scanned once (not
     once per count and once more to write). Returns, per batch year,
-    ``rows_read``, ``rows_kept`` and ``rows_dropped``.
+    ``rows_read``, ``rows_kept`` and ``rows_dropped``. Without ``years`` the lake
+    stays as it is, or is created empty.
     """
     years = sorted(int(y) for y in years)
+    if not years:
+        rows.sparkSession.createDataFrame([], LAKE_READ).write.mode("append").partitionBy("batch_year").parquet(root)
+        return {}
     picked = rows.filter(F.col("batch_year").isin(years))
     before = Observation("rows_read")
     after = Observation("rows_kept")

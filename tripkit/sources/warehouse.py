@@ -125,6 +125,26 @@ def load_batch(
     return append_new(spark, table, stage_batch(spark, lake_root, year), dedupe, measure, journal)
 
 
+def load_batch_once(spark: SparkSession, lake_root: str, table: str, year: int, dedupe: bool = False) -> int:
+    """Load one lake batch so that a stop at any point does no harm; returns rows inserted.
+
+    Each load has a folder next to the lake with its journal and a mark that it
+    ended. A load that stopped is first completed from its journal, then the batch
+    is loaded as it stands now, which adds only keys that are still new.
+    """
+    loads = f"{lake_root.rstrip('/')}_loads/{table}/batch_year={int(year)}"
+    number = inserted = 0
+    while is_written(spark, f"{loads}/{number}/ended"):
+        number += 1
+    while True:
+        resumed = is_written(spark, f"{loads}/{number}/rows")
+        inserted += load_batch(spark, lake_root, table, year, dedupe, journal=f"{loads}/{number}/rows")
+        spark.createDataFrame([], "x int").write.mode("overwrite").parquet(f"{loads}/{number}/ended")
+        if not resumed:
+            return inserted
+        number += 1
+
+
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact table's rows in declared column order."""
     return spark.table(table).select(*FACT_COLUMNS)
