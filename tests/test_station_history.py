@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows
 from tripkit.operators import heat, stations
 from tripkit.plans import heatmaps as hm
+from tripkit.plans import quality as ql
 from tripkit.plans import stations as st
 
 
@@ -21,6 +22,9 @@ from tripkit.plans import stations as st
         (st.station_id_crosswalk, st.STATION_ID_CROSSWALK_SQL),
         (st.bike_relocations, st.BIKE_RELOCATIONS_SQL),
         (hm.heat_month_comparison, hm.HEAT_MONTH_COMPARISON_SQL),
+        (st.station_bikes_needed, st.STATION_BIKES_NEEDED_SQL),
+        (st.build_trip_mart, st.BUILD_TRIP_MART_SQL),
+        (ql.unusual_days, ql.UNUSUAL_DAYS_SQL),
     ],
 )
 def test_jobs_match_sql(spark, sf_odd, job, sql):
@@ -101,3 +105,18 @@ def test_forecast_uses_earlier_days_only_and_beats_the_previous_day(spark, sf_od
             naive += (r[side] - (last[side] if last else 0)) ** 2
             expected, actual = expected + r[f"{side}_forecast"], actual + r[side]
         assert error <= 0.75 * naive and abs(expected - actual) <= 0.2 * actual
+
+
+def test_bikes_and_docks_for_one_day(spark):
+    # Made-up trips of one morning: two bikes leave Elm at once before one comes back; Oak fills up.
+    rows = [("Elm", at(1, 7), "Oak", at(1, 8)), ("ELM ", at(1, 7), "Oak", at(1, 9)), ("Oak", at(1, 10), "Elm", at(1, 11)), ("Oak", at(1, 10), "Elm", at(1, 11)), (None, at(1), "Elm", None)]
+    fact = spark.createDataFrame(rows, "start_station_name string, started_at timestamp, end_station_name string, ended_at timestamp")
+    found = {r.station: tuple(r)[2:] for r in stations.bikes_needed(fact).collect()}
+    assert found == {"elm": (2, 1, 2, 0), "oak": (1, 2, 0, 2)}
+
+
+def test_every_station_of_the_mart_is_in_its_table(spark, sf_odd, scratch_dir):
+    trips = st.build_trip_mart(spark, sf_odd, scratch_dir)
+    known = [r.station for r in spark.read.parquet(f"{scratch_dir}/stations").collect()]
+    named = {r[0] for r in trips.select("start_station").union(trips.select("end_station")).distinct().collect()} - {None}
+    assert named == set(known) and len({name.strip().lower() for name in known}) == len(known)

@@ -7,12 +7,13 @@ month files delivered twice, and NULL rates per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.area import SERVICE_AREA, ServiceArea, kept_flag
 from tripkit.functions.geo import distance_km
 from tripkit.operators.clean import ids_as_text, standardize_names, union_feeds
+from tripkit.schemas import LAKE_COLUMNS
 
 COORDINATES = ("start_lat", "start_lng", "end_lat", "end_lng")
 
@@ -164,3 +165,22 @@ def fast_trip_report(trips_with_city: DataFrame, max_kmh: float = 40.0) -> DataF
         F.count(F.lit(1)).alias("timed_trips"), F.count_if(kmh > max_kmh).alias("too_fast")
     )
     return out.withColumn("share", F.col("too_fast") / F.col("timed_trips"))
+
+
+def unusual_days(trips_with_city: DataFrame) -> DataFrame:
+    """Each city's trips per day against the same weekday up to four weeks before and after.
+
+    Repeated rows, whatever batch delivered them, are one trip. A city has a row for each day
+    from its first to its last trip; ``expected`` is the median of the comparable days.
+    """
+    columns = [name for name in LAKE_COLUMNS if name != "batch_year"]
+    once = trips_with_city.filter(F.col("started_at").isNotNull()).select("city", *columns).distinct()
+    daily = once.groupBy("city", F.to_date("started_at").alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    days = daily.groupBy("city").agg(F.min("day").alias("first"), F.max("day").alias("last")).select("city", F.explode(F.sequence("first", "last")).alias("day"))
+    whole = days.join(daily, ["city", "day"], "left").fillna(0, ["trips"])
+    in_order = Window.partitionBy("city").orderBy("day")  # one row per day
+    others = [shift("trips", 7 * weeks).over(in_order) for weeks in range(1, 5) for shift in (F.lag, F.lead)]
+    known = whole.withColumn("others", F.sort_array(F.array_compact(F.array(*others))))
+    middle = [F.try_element_at("others", F.expr(f"int((size(others) + {odd}) div 2)")) for odd in (1, 2)]
+    expected = F.when(F.size("others") > 0, (middle[0] + middle[1]) / 2)
+    return known.withColumn("expected", expected).select("city", "day", "trips", "expected", F.try_divide(F.col("trips") - F.col("expected"), F.col("expected")).alias("change"))

@@ -186,3 +186,27 @@ def flow_forecast(fact: DataFrame, first_day: str, last_day: str, history: int =
     forecasts = [F.avg(side).over(before).alias(f"{side}_forecast") for side in ("departures", "arrivals")]
     out = whole.select("day", "station", "departures", "arrivals", *forecasts, "opened")
     return out.filter((F.col("day") >= first) & (F.col("day") > F.col("opened"))).drop("opened")
+
+
+def bikes_needed(fact: DataFrame) -> DataFrame:
+    """Per station and day, the bikes that must stand there at midnight and the docks that must be free.
+
+    A balance starts at 0 each midnight, falls with each departure and rises with each
+    arrival; what happens at the same moment counts together. Repeated rows are one trip.
+    """
+    ends = F.array(
+        F.struct(F.col("start_station_name").alias("name"), F.col("started_at").alias("moment"), F.lit(1).alias("d")),
+        F.struct(F.col("end_station_name").alias("name"), F.col("ended_at").alias("moment"), F.lit(0).alias("d")),
+    )
+    used = fact.distinct().select(F.explode(ends).alias("e")).select("e.*").filter(F.col("name").isNotNull() & F.col("moment").isNotNull())
+    moments = (
+        used.groupBy(normalized_name(F.col("name")).alias("station"), F.to_date("moment").alias("day"), "moment")
+        .agg(F.sum("d").alias("departures"), F.sum(1 - F.col("d")).alias("arrivals"))
+    )
+    balance = F.sum(F.col("arrivals") - F.col("departures")).over(Window.partitionBy("station", "day").orderBy("moment"))
+    return moments.withColumn("balance", balance).groupBy("station", "day").agg(
+        F.sum("departures").alias("departures"),
+        F.sum("arrivals").alias("arrivals"),
+        F.greatest(F.lit(0), -F.min("balance")).alias("bikes_needed"),
+        F.greatest(F.lit(0), F.max("balance")).alias("docks_needed"),
+    )

@@ -216,3 +216,22 @@ SELECT batch_year, city, CAST(count(*) AS BIGINT) AS timed_trips,
        CAST(count(*) FILTER (WHERE kmh > 40) AS BIGINT) AS too_fast,
        count(*) FILTER (WHERE kmh > 40) / count(*) AS share
 FROM timed GROUP BY batch_year, city"""
+
+
+def unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's trips per day against the same weekday in the weeks around it."""
+    return quality.unusual_days(with_city(kept_trips(spark, tables_dir)))
+
+
+UNUSUAL_DAYS_SQL = KEPT_SQL + """,
+once AS (
+  SELECT DISTINCT CASE WHEN regexp_extract(source_file, '([^/]*)$', 1) LIKE 'JC%' THEN 'JC' ELSE 'NYC' END AS city,
+         * EXCLUDE (source_table, batch_year, source_file) FROM kept WHERE started_at IS NOT NULL),
+daily AS (SELECT city, CAST(started_at AS DATE) AS day, count(*) AS n FROM once GROUP BY ALL),
+span AS (SELECT city, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS t FROM daily GROUP BY city),
+whole AS (SELECT s.city, CAST(s.t AS DATE) AS day, coalesce(n, 0) AS n FROM span s LEFT JOIN daily d ON d.city = s.city AND d.day = CAST(s.t AS DATE)),
+judged AS (
+  SELECT w.city, w.day, w.n, median(o.n) AS expected FROM whole w
+  LEFT JOIN whole o ON o.city = w.city AND o.day != w.day AND abs(o.day - w.day) <= 28 AND (o.day - w.day) % 7 = 0
+  GROUP BY w.city, w.day, w.n)
+SELECT city, day, CAST(n AS BIGINT) AS trips, expected, (n - expected) / nullif(expected, 0) AS change FROM judged"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripkit.operators import stations
+from tripkit.operators import mart, stations
 from tripkit.operators.clean import trips
 from tripkit.plans.dashboard import loaded_trips
 from tripkit.plans.shared_sql import LOADED_TRIPS_SQL, TRIPS_SQL
-from tripkit.session import read_trip_tables
+from tripkit.session import read_trip_tables, run_folder, stored
 
 
 def station_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +123,48 @@ FROM sides GROUP BY ALL"""
 def station_daily_flow_forecast(spark: SparkSession, tables_dir: str, first_day: str = "2020-01-01", last_day: str = "2020-12-31") -> DataFrame:
     """Next-day departures and arrivals per station, forecast from the days before."""
     return stations.flow_forecast(loaded_trips(spark, tables_dir), first_day, last_day)
+
+
+def station_bikes_needed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight for the trips of the day."""
+    return stations.bikes_needed(loaded_trips(spark, tables_dir))
+
+
+STATION_BIKES_NEEDED_SQL = LOADED_TRIPS_SQL + """,
+once AS (SELECT DISTINCT * FROM fact),
+moments AS (
+  SELECT lower(trim(name)) AS station, CAST(moment AS DATE) AS day, moment, sum(d) AS d, sum(1 - d) AS a
+  FROM (SELECT start_station_name AS name, started_at AS moment, 1 AS d FROM once
+        UNION ALL SELECT end_station_name, ended_at, 0 FROM once)
+  WHERE name IS NOT NULL AND moment IS NOT NULL GROUP BY ALL),
+balances AS (SELECT *, sum(a - d) OVER (PARTITION BY station, day ORDER BY moment) AS b FROM moments)
+SELECT station, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(greatest(0, -min(b)) AS BIGINT) AS bikes_needed, CAST(greatest(0, max(b)) AS BIGINT) AS docks_needed
+FROM balances GROUP BY station, day"""
+
+
+def build_trip_mart(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the reporting tables ``{folder}/trips`` (by start date) and ``{folder}/stations``; return the trips.
+
+    Every station named in the trips stands in the station table, with its trip ends.
+    """
+    folder = folder or run_folder(spark, "trip-mart")
+    trips = stored(mart.believable_trips(loaded_trips(spark, tables_dir)), "believable-trips")
+    names = stored(mart.station_names(trips), "station-names")
+    names.groupBy("station").agg(F.sum("n").alias("trip_ends")).write.mode("overwrite").parquet(f"{folder}/stations")
+    rows = mart.mart_trips(trips, names)
+    rows.hint("rebalance", "start_date").write.mode("overwrite").partitionBy("start_date").parquet(f"{folder}/trips")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/trips").select(rows.columns)
+
+
+BUILD_TRIP_MART_SQL = LOADED_TRIPS_SQL + """,
+once AS (SELECT DISTINCT * FROM fact WHERE ended_at >= started_at),
+counts AS (SELECT name, count(*) AS n FROM (SELECT start_station_name AS name FROM once UNION ALL SELECT end_station_name FROM once)
+           WHERE name IS NOT NULL GROUP BY name),
+names AS (SELECT name, first_value(name) OVER (PARTITION BY lower(trim(name)) ORDER BY n DESC, name) AS station FROM counts)
+SELECT start_date, started_at, ended_at,
+       coalesce(CAST(tripduration AS DOUBLE) / 60, (epoch_us(ended_at) - epoch_us(started_at)) / 60e6) AS minutes,
+       s.station AS start_station, start_lat, start_lng, e.station AS end_station, end_lat, end_lng,
+       coalesce(member_casual, CASE usertype WHEN 'Subscriber' THEN 'member' WHEN 'Customer' THEN 'casual' END) AS rider,
+       year - birth_year AS age, gender, rideable_type
+FROM once LEFT JOIN names s ON start_station_name = s.name LEFT JOIN names e ON end_station_name = e.name"""
