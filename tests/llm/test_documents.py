@@ -1,10 +1,12 @@
 """Secrets, quality, shards and packing."""
 
 import base64
+import hashlib
 import os
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 from tests.llm.conftest import prose
 from tripkit.llm.packing import pack, word_tokenizer
 from tripkit.llm.quality_model import document_quality, quality_scores
-from tripkit.llm.secret_scan import find_secrets, redact
+from tripkit.llm.secret_scan import find_secrets, known_forms, random_tokens, redact
 from tripkit.llm.sharding import add_slots, assign_shard, even_tree, with_new_region
 
 
@@ -120,3 +122,12 @@ def test_batches_are_full_and_hold_sequences_of_one_length(make_documents, odd_r
         first = rows[0].sequence_id
         assert [r.sequence_id for r in rows] == list(range(first, first + len(rows)))
         assert [r.batch for r in rows] == [k * length // 256 for k in range(len(rows))]
+
+
+def test_many_keys_in_one_text_are_scanned_in_time():
+    # Made-up keys, one for each line of a long log.
+    text = "\n".join(f"line {k} token={hashlib.sha256(str(k).encode()).hexdigest()}" for k in range(40_000))
+    began = time.process_time()
+    spans = known_forms(text)
+    assert random_tokens(text, spans) == []
+    assert len(spans) == 80_000 and time.process_time() - began < 20

@@ -21,7 +21,7 @@ def vectors():
 @pytest.fixture(scope="module")
 def table(spark, vectors):
     odd = [None, [], [0.0] * 24, [None] + [1.0] * 23, [math.nan] * 24, [math.inf] * 24, [1.0, 2.0]]
-    rows = [(i, v.tolist(), "s", "r", 1) for i, v in enumerate(vectors)] + [(5000 + 100 * i, v, "s", "r", 1) for i, v in enumerate(odd)]
+    rows = [(i, v.tolist(), "s", "r", 1) for i, v in enumerate(vectors)] + [(5000 + 100 * i, v, "s", "r", 1) for i, v in enumerate(odd)] + [(None, [1.0] * 24, "s", "r", 1)]
     return spark.createDataFrame(rows, KIND)
 
 

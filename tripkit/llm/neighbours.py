@@ -106,7 +106,7 @@ def nearest(rows: DataFrame, queries: DataFrame, most: int, sure: float = 0.95)
     before the search stops. Both tables hold ``vec_id`` and ``embedding``; a
     query never finds rows of its own id, and an id that repeats counts once.
     Vectors that are NULL, empty, zero or hold NULL or non-finite components take
-    no part. Other columns are ignored.
+    no part, nor do rows without an id. Other columns are ignored.
     """
 
     def within(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -116,7 +116,7 @@ def nearest(rows: DataFrame, queries: DataFrame, most: int, sure: float = 0.95)
         of = np.repeat(query_ids, [len(ids) for ids, _ in found])
         return pa.table({"query_id": of, "vec_id": np.concatenate([x for x, _ in found]), "score": np.concatenate([x for _, x in found])})
 
-    good = usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    good = F.col("vec_id").isNotNull() & usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     return search(rows.where(good), queries.where(good), within, "double", most, chunk=512)
 
 

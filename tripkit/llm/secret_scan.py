@@ -14,8 +14,10 @@ from __future__ import annotations
 import math
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -87,10 +89,11 @@ def randomness(token: str, alphabet: str) -> float:
 
 def random_tokens(text: str, taken: list[Span], false_share: float = 0.01, least_random: float = 0.003) -> list[Span]:
     """Tokens outside ``taken`` that pass the tests; about ``false_share`` of them are ordinary text."""
-    tokens, secret = [], [(a, b) for a, b, _ in taken]
+    tokens, secret = [], sorted((a, b) for a, b, _ in taken)
+    starts, reach = [a for a, _ in secret], list(accumulate((b for _, b in secret), max, initial=0))
     for match in TOKEN.finditer(text):
         token = match[0]
-        if not any(a < match.end() and match.start() < b for a, b, _ in taken):
+        if reach[bisect_left(starts, match.end())] <= match.start():  # no span that starts before its end goes on into it
             alphabet = next((a for a in ENCODINGS if not set(token) - set(a)), None)
             if alphabet and randomness(token, alphabet) >= least_random:
                 secret.append(match.span())

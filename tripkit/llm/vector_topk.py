@@ -102,7 +102,7 @@ def top_by_inner_product(rows: DataFrame, queries: DataFrame, most: int, scale:
     Components become ``floor(scale * x)``. Both tables hold ``vec_id`` and
     ``embedding``; a query never finds rows of its own id, and an id that repeats
     counts once. Vectors that are NULL, empty or hold NULL or non-finite
-    components take no part. Other columns are ignored.
+    components take no part, nor do rows without an id. Other columns are ignored.
     """
 
     def within(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -118,7 +118,7 @@ def top_by_inner_product(rows: DataFrame, queries: DataFrame, most: int, scale:
             scores.append(values[best] @ weight)
         return pa.table({"query_id": np.concatenate(of), "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
-    good = usable(F.col("embedding"))
+    good = F.col("vec_id").isNotNull() & usable(F.col("embedding"))
     return search(rows.where(good), queries.where(good), within, "long", most)
 
 
