@@ -52,7 +52,8 @@ def small_side(df: DataFrame, most: int = 50_000, items: str | None = None) -> D
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each slice hold about ``most_bytes``.
 
-    A slice has at least one row, so a single longer text is a slice of its own.
+    A slice has at least one row, so a single longer text is a slice of its own. After
+    each batch, memory that Arrow keeps for later goes back to the system.
     """
     for batch in batches:
         lengths = pc.binary_length(batch.column(column)).to_pylist()
@@ -64,3 +65,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 <
             held += length or 1
         if start < len(lengths):
             yield batch.slice(start)
+        pa.default_memory_pool().release_unused()
