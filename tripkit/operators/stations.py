@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit.operators.nearest import nearest_places
 from tripkit.operators.reports import rider_age
 from tripkit.session import stored
 
@@ -210,3 +211,18 @@ def bikes_needed(fact: DataFrame) -> DataFrame:
         F.greatest(F.lit(0), -F.min("balance")).alias("bikes_needed"),
         F.greatest(F.lit(0), F.max("balance")).alias("docks_needed"),
     )
+
+
+def undocked_ends(fact: DataFrame) -> DataFrame:
+    """Trips that ended away from a dock, with the nearest station and its distance in metres.
+
+    Stations are known by their normalized start names and stand where most of
+    their trips start. Repeated rows stay. Without an end position, or without any
+    station, ``station`` and ``metres`` are NULL.
+    """
+    usual = usual_start_position(fact.select(normalized_name(F.col("start_station_name")).alias("start_station_name"), "start_lat", "start_lng"))
+    places = stored(usual.select(F.col("station").alias("place"), F.col("lat").alias("place_lat"), F.col("lng").alias("place_lng")), "station-positions")
+    ends = fact.where(F.col("end_station_name").isNull()).select("started_at", "ended_at", "end_lat", "end_lng")
+    nearest = nearest_places(ends.select(F.col("end_lat").alias("lat"), F.col("end_lng").alias("lng")), places)
+    located = nearest.select(F.col("lat").alias("end_lat"), F.col("lng").alias("end_lng"), F.col("place").alias("station"), "metres")
+    return ends.join(located, ["end_lat", "end_lng"], "left").select(*ends.columns, "station", "metres")

@@ -143,6 +143,28 @@ SELECT station, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT
 FROM balances GROUP BY station, day"""
 
 
+def locate_undocked_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest station for every trip that ended away from a dock."""
+    columns = ("started_at", "ended_at", "start_station_name", "start_lat", "start_lng", "end_station_name", "end_lat", "end_lng")
+    return stations.undocked_ends(stored(loaded_trips(spark, tables_dir).select(*columns), "trip-ends"))
+
+
+LOCATE_UNDOCKED_ENDS_SQL = LOADED_TRIPS_SQL + """,
+positions AS (
+  SELECT lower(trim(start_station_name)) AS station, start_lat, start_lng FROM fact WHERE start_station_name IS NOT NULL
+  GROUP BY lower(trim(start_station_name)), start_lat, start_lng
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(start_station_name)) ORDER BY count(*) DESC, start_lat, start_lng) = 1),
+ends AS (SELECT DISTINCT end_lat, end_lng FROM fact WHERE end_station_name IS NULL),
+distances AS (
+  SELECT end_lat, end_lng, station,
+         2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(start_lat - end_lat) / 2), 2)
+           + cos(radians(end_lat)) * cos(radians(start_lat)) * pow(sin(radians(start_lng - end_lng) / 2), 2)))) AS metres
+  FROM ends, positions),
+nearest AS (SELECT end_lat, end_lng, min((metres, station)) AS best FROM distances GROUP BY end_lat, end_lng)
+SELECT started_at, ended_at, end_lat, end_lng, best[2] AS station, best[1] AS metres
+FROM fact LEFT JOIN nearest USING (end_lat, end_lng) WHERE end_station_name IS NULL"""
+
+
 def build_trip_mart(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the reporting tables ``{folder}/trips`` (by start date) and ``{folder}/stations``; return the trips.
 
