@@ -50,7 +50,7 @@ def with_city(df: DataFrame, path_col: str = "source_file") -> DataFrame:
     return df.withColumn("city", city_of(F.col(path_col)))
 
 
-def to_lake_columns(df: DataFrame) -> DataFrame:
+def to_lake_columns(df: DataFrame, *keep: str) -> DataFrame:
     """Select the lake's 17 columns in order, NULL-filling absent ones."""
     cols: list[Column] = []
     for field in LAKE.fields:
@@ -58,7 +58,7 @@ def to_lake_columns(df: DataFrame) -> DataFrame:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def ids_as_text(df: DataFrame) -> DataFrame:

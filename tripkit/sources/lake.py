@@ -50,6 +50,12 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*LAKE.fieldNames())
 
 
+def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a lake that keeps each archive in a folder of its own, with ``archive``."""
+    schema = T.StructType([*LAKE_READ.fields, T.StructField("archive", T.StringType())])
+    return spark.read.schema(schema).option("basePath", root).parquet(root)
+
+
 def read_batch(spark: SparkSession, root: str, year: int) -> DataFrame:
     """One batch folder with the declared file schema."""
     return spark.read.schema(LAKE_FILE).parquet(batch_path(root, year)).withColumn(

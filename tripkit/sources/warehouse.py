@@ -9,12 +9,14 @@ that can hold a matching key are scanned (see ``load_batch``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.operators.fact import dedupe_staged, merge_new, stage
+from tripkit.operators.fact import dedupe_staged, fact_rows, merge_new, stage
 from tripkit.schemas import FACT, FACT_COLUMNS, FACT_COMMENTS, ddl
-from tripkit.session import is_written
+from tripkit.session import is_written, stored
 from tripkit.sources.lake import batch_path, register_external
 
 
@@ -145,6 +147,37 @@ def load_batch_once(spark: SparkSession, lake_root: str, table: str, year: int,
         number += 1
 
 
+def reload_days(spark: SparkSession, table: str, lake_rows: DataFrame, days: list) -> None:
+    """Make the table hold, for trips of the given days, what loading all of ``lake_rows`` would give.
+
+    Only these days' partitions and the one of trips without a start are replaced.
+    Trips that lack a time can share a key across partitions, so all of them are
+    read; for the rest, the days' bounds reach the Parquet scan.
+    """
+    dated = sorted(d for d in days if d is not None)
+    scope = F.col("started_at").isNull() | F.col("ended_at").isNull()
+    if dated:
+        inside = (F.col("started_at") >= F.lit(dated[0]).cast("timestamp")) & (F.col("started_at") < F.lit(dated[-1] + dt.timedelta(1)).cast("timestamp"))
+        scope |= inside & F.to_date("started_at").isin(dated)
+    wanted = F.col("start_date").isNull() | F.col("start_date").isin(dated)
+    rows = stored(fact_rows(lake_rows.where(scope)).where(wanted), "reloaded-days")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.hint("rebalance", "start_date").write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    spark.catalog.refreshTable(table)
+    # Days that lost all their trips have no rows to replace the old ones.
+    held = spark.table(table).where(wanted).select("start_date").distinct()
+    for (day,) in held.exceptAll(rows.select("start_date").distinct()).collect():
+        value = f"DATE'{day}'" if day else "NULL"
+        nothing = ", ".join(f"NULL AS {c}" for c in FACT_COLUMNS if c != "start_date")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (start_date = {value}) SELECT {nothing} WHERE false")
+    spark.catalog.refreshTable(table)
+
+
 def read_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact table's rows in declared column order."""
     return spark.table(table).select(*FACT_COLUMNS)
