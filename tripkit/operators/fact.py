@@ -96,21 +96,31 @@ def key_parts() -> list[Column]:
 def first_deliveries(rows: DataFrame, batch_col: str = "batch_year") -> DataFrame:
     """Rows of the first batch that delivered each row key, all copies kept.
 
-    ``rows`` are area-filtered lake rows. The first batch per key is a
-    partially aggregated ``min`` (only the key parts and batch cross the
-    shuffle); a join on (key, batch) keeps the matching rows. A hot
-    key is split across tasks by AQE's skew-join handling rather than sorted
-    into one window partition.
+    ``rows`` are area-filtered lake rows. Rows with equal keys lie on one day, so
+    only days that more than one batch delivered are compared; a scan of the dates
+    finds them first (one value per calendar day reaches the driver). Trips of
+    all other days pass without a shuffle. Of the compared days, the first batch
+    per key is a partially aggregated ``min``, joined back on (key, batch); a hot key
+    is split across tasks by AQE's skew-join handling.
     """
     keyed = rows.select("*", *key_parts())
     names = ["_k1", "_k2", "_k3"]
-    first = keyed.groupBy(*names).agg(F.min(batch_col).alias("_first"))
+    day = F.to_date("_k1")
+    batches = keyed.groupBy(day.alias("day")).agg(F.min(batch_col).alias("first"), F.max(batch_col).alias("last"))
+    again = [r[0] for r in batches.where("first < last").select("day").collect()]
+    if not again:
+        return rows
+    # Rows without any time are compared whenever two batches have some.
+    compared = F.coalesce(day.isin([d for d in again if d]), F.lit(None in again))
+    some = keyed.where(compared)
+    first = some.groupBy(*names).agg(F.min(batch_col).alias("_first"))
     first = first.select(*[F.col(n).alias(f"_f{n}") for n in names], "_first")
     cond = [F.col(n).eqNullSafe(F.col(f"_f{n}")) for n in names] + [F.col(batch_col) == F.col("_first")]
     # ``first`` has one row per key, so an inner join keeps each matching row
     # once; unlike a semi-join it is not pushed below the union of the feeds,
     # which would compute the per-key table once per feed.
-    return keyed.join(first, cond, "inner").drop(*names, *[f"_f{n}" for n in names], "_first")
+    kept = some.join(first, cond, "inner")
+    return keyed.where(~compared).select(*rows.columns).unionAll(kept.select(*rows.columns))
 
 
 def fact_rows(lake_rows: DataFrame) -> DataFrame:
