@@ -92,3 +92,22 @@ def test_stream_audit_adds_up(spark, sf_odd, scratch_dir):
     assert read == sum(tables)
     assert kept == spark.read.parquet(root).count()
     assert all(a["rows_dropped"] == a["rows_read"] - a["rows_kept"] for a in audit)
+
+
+def test_a_later_run_adds_only_new_files(spark, sf_odd, scratch_dir):
+    landing, waiting = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "waiting")
+    os.makedirs(landing)
+    os.makedirs(waiting)
+    _split_feed(spark, sf_odd, waiting, 2)
+    runs = []
+    for part in ("000", "001", "002"):  # nothing new arrives before the third run
+        for name in ("legacy_trips", "modern_trips"):
+            source = os.path.join(waiting, f"{name}-{part}.parquet")
+            if os.path.exists(source):
+                os.link(source, os.path.join(landing, f"{name}-{part}.parquet"))
+        lake = jobs.streaming_ingest(spark, landing, f"{scratch_dir}/ingest")
+        months = jobs.streaming_monthly_volume(spark, landing, f"{scratch_dir}/months")
+        runs.append((lake.count(), months.agg({"trips": "sum"}).first()[0]))
+    assert runs[0] < runs[1] == runs[2]
+    assert_same_rows(lake, sf_odd, jobs.STREAMING_INGEST_SQL)
+    assert_same_rows(months, sf_odd, jobs.STREAMING_MONTHLY_VOLUME_SQL)

@@ -2,7 +2,9 @@
 
 Each job reads the folder's trip tables as streams (``availableNow``
 trigger: process everything present, then stop; a scheduled rerun picks up
-new files from the checkpoint) and returns the resulting table.
+new files from the checkpoint) and returns the resulting table. Table and checkpoint
+lie in ``folder``: give the same one again to go on where the last run ended. Without
+it, a run starts afresh.
 """
 
 from __future__ import annotations
@@ -18,14 +20,15 @@ from tripkit.sources.warehouse import ensure_fact_table, read_fact
 from tripkit.streaming import trips as st
 
 
-def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_ingest(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Continuously clean arriving trip rows into the lake; return the lake's rows.
 
     The per-micro-batch area audit is kept next to the lake as a table.
     """
     legacy, modern = st.feed_streams(spark, tables_dir)
-    root = run_folder(spark, "stream-lake")
-    audit = st.ingest_stream(legacy, modern, root, run_folder(spark, "stream-lake-checkpoint"))
+    folder = folder or run_folder(spark, "stream-ingest")
+    root = f"{folder}/lake"
+    audit = st.ingest_stream(legacy, modern, root, f"{folder}/checkpoint")
     if audit:
         spark.createDataFrame(audit).write.mode("append").parquet(f"{root}_audit")
     return lake.read_lake(spark, root)
@@ -34,21 +37,21 @@ def streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAMING_INGEST_SQL = INGEST_YEAR_SQL
 
 
-def streaming_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the stream of cleaned trips into a fresh fact table; return the table."""
+def streaming_fact_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None, table: str | None = None) -> DataFrame:
+    """Merge the stream of cleaned trips into the fact table ``table``, by default a fresh one; return it."""
     legacy, modern = st.feed_streams(spark, tables_dir)
-    folder = run_folder(spark, "stream-fact")
-    table = "tripkit_stream_fact_" + folder.rsplit("-", 1)[-1]
+    folder = folder or run_folder(spark, "stream-fact")
+    table = table or "tripkit_stream_fact_" + folder.rsplit("-", 1)[-1]
     ensure_fact_table(spark, table, location=f"{folder}/table")
     cleaned = to_lake_columns(drop_identifiers(st.kept_stream(legacy, modern)))
     st.upsert_stream(spark, cleaned, table, f"{folder}/checkpoint")
     return read_fact(spark, table)
 
 
-def streaming_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_monthly_volume(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running trips per calendar month."""
     legacy, modern = st.feed_streams(spark, tables_dir)
-    folder = run_folder(spark, "stream-monthly")
+    folder = folder or run_folder(spark, "stream-monthly")
     return st.running_table(spark, st.monthly_counts(st.kept_stream(legacy, modern)), f"{folder}/table", f"{folder}/checkpoint")
 
 
@@ -56,10 +59,10 @@ STREAMING_MONTHLY_VOLUME_SQL = KEPT_SQL + """
 SELECT year, month, CAST(count(*) AS BIGINT) AS trips FROM kept WHERE started_at IS NOT NULL GROUP BY year, month"""
 
 
-def streaming_hourly_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_starts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running trip starts per event-time hour."""
     legacy, modern = st.feed_streams(spark, tables_dir)
-    folder = run_folder(spark, "stream-hourly")
+    folder = folder or run_folder(spark, "stream-hourly")
     return st.running_table(spark, st.hourly_starts(st.kept_stream(legacy, modern)), f"{folder}/table", f"{folder}/checkpoint")
 
 
@@ -68,10 +71,10 @@ SELECT date_trunc('hour', started_at) AS window_start, CAST(count(*) AS BIGINT)
 FROM kept WHERE started_at IS NOT NULL GROUP BY 1"""
 
 
-def streaming_station_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_station_departures(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running departures per start station."""
     legacy, modern = st.feed_streams(spark, tables_dir)
-    folder = run_folder(spark, "stream-departures")
+    folder = folder or run_folder(spark, "stream-departures")
     return st.running_table(
         spark, st.station_departures(st.kept_stream(legacy, modern)), f"{folder}/table", f"{folder}/checkpoint"
     )
@@ -82,10 +85,10 @@ SELECT start_station_name, CAST(count(*) AS BIGINT) AS departures
 FROM kept WHERE start_station_name IS NOT NULL GROUP BY start_station_name"""
 
 
-def streaming_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_filter_audit(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running rows read, kept and dropped by the area filter per batch."""
     legacy, modern = st.feed_streams(spark, tables_dir)
-    folder = run_folder(spark, "stream-audit")
+    folder = folder or run_folder(spark, "stream-audit")
     return st.running_table(spark, st.filter_audit(legacy, modern), f"{folder}/table", f"{folder}/checkpoint")
 
 
