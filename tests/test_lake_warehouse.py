@@ -66,6 +66,24 @@ def test_compaction_leaves_one_file_per_batch(spark, sf_small, scratch_dir):
     assert Counter(map(tuple, lake.read_lake(spark, root).collect())) == before
 
 
+def test_compacted_batch_is_written_without_a_shuffle(spark, scratch_dir):
+    rows = [(k % 5, f"Dock {k % 7}", k) for k in range(1000)]
+    batch = spark.createDataFrame(rows, "gender int, start_station_name string, tripduration long").repartition(4)
+    root = os.path.join(scratch_dir, "lake")
+    batch.write.parquet(lake.batch_path(root, 2019))
+    spark.sparkContext.setJobGroup(root, "compaction")
+    try:
+        lk.compact_lake(spark, root, [2019], os.path.join(scratch_dir, "staging"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(root) for s in tracker.getJobInfo(job).stageIds]
+    assert len(stages) == 2  # the copy, and the one file
+    got = lake.read_batch(spark, root, 2019).select("gender", "start_station_name", "tripduration")
+    assert Counter(map(tuple, got.collect())) == Counter(rows)
+    assert len(_data_files(lake.batch_path(root, 2019))) == 1
+
+
 def test_reload_adds_nothing_and_dedupe_holds_each_key_once(spark, sf_odd, scratch_dir):
     legacy, modern = read_trip_tables(spark, sf_odd)
     root = os.path.join(scratch_dir, "lake")

@@ -56,17 +56,21 @@ FROM kept"""
 def compact_lake(spark: SparkSession, root: str, years: list[int], staging: str) -> None:
     """Rewrite each listed batch folder as exactly one Parquet file.
 
-    Each batch is first copied to ``staging`` and the folder is then replaced
-    from the copy with a single writer; other batch folders are not touched.
+    Each batch is first copied to ``staging`` by many tasks and the folder is then
+    replaced from the copy by a single one; other batch folders are not touched.
+    That one task reads the copy's files themselves, without a shuffle, so the
+    copy is sorted by stations and compressed well to leave it little to read.
     ``staging`` belongs to one compaction: after a stop, call again with the
     same folder, and batches whose copy is complete are restored from it.
     """
     for year in years:
         copy = f"{staging.rstrip('/')}/batch_year={int(year)}"
         if not is_written(spark, copy):
-            spark.read.schema(lake.LAKE_FILE).parquet(lake.batch_path(root, year)).write.mode("overwrite").parquet(copy)
+            batch = spark.read.schema(lake.LAKE_FILE).parquet(lake.batch_path(root, year))
+            alike = batch.sortWithinPartitions("start_station_name", "end_station_name", "started_at")
+            alike.write.mode("overwrite").option("compression", "zstd").parquet(copy)
         rows = spark.read.schema(lake.LAKE_FILE).parquet(copy)
-        rows.repartition(1).write.mode("overwrite").parquet(lake.batch_path(root, year))
+        rows.coalesce(1).write.mode("overwrite").parquet(lake.batch_path(root, year))
 
 
 def compact_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
