@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows
+from tripkit.operators.fact import stage
 from tripkit.plans import lake as lk
 from tripkit.plans import warehouse as wh
 from tripkit.schemas import FACT_COLUMNS
@@ -122,6 +125,35 @@ def test_fact_compaction_one_file_per_date(spark, sf_small, scratch_dir):
     assert wh.load_years(spark, root, table, years) == {y: 0 for y in years}
 
 
+def test_fact_compaction_rewrites_only_scattered_dates(spark, scratch_dir):
+    where, table = os.path.join(scratch_dir, "fact"), "scattered_check"
+    warehouse.ensure_fact_table(spark, table, location=where)
+    times = [dt.datetime(2019, 5, 1 + k % 3, 8, k) for k in range(30)] + [None] * 4
+    trips = spark.createDataFrame([(t, 40.7) for t in times], "started_at timestamp, start_lat double").withColumn("ended_at", F.col("started_at"))
+    rows = stage(trips).select(*FACT_COLUMNS)
+    rows.coalesce(1).write.insertInto(table)
+    again = rows.where("start_date = DATE'2019-05-02' OR start_date IS NULL")
+    again.coalesce(1).write.insertInto(table)
+    files = {os.path.basename(p): _data_files(p) for p in glob.glob(os.path.join(where, "start_date=*"))}
+    assert sorted(map(len, files.values())) == [1, 1, 2, 2]
+    warehouse.compact_partitions(spark, table, os.path.join(scratch_dir, "staging"))
+    for day, before in files.items():
+        after = _data_files(os.path.join(where, day))
+        assert len(after) == 1 and (after == before) == (len(before) == 1)
+    assert Counter(map(tuple, spark.table(table).select(*FACT_COLUMNS).collect())) == Counter(map(tuple, rows.unionAll(again).collect()))
+
+
+def test_load_skips_keys_stored_under_another_date(spark, scratch_dir):
+    table, noon = "other_date_check", dt.datetime(2019, 5, 1, 12)
+    warehouse.ensure_fact_table(spark, table, location=os.path.join(scratch_dir, "fact"))
+    # Start and end are joined without a separator, so a lone end has the key of a lone start.
+    first = [(None, noon, 40.7), (None, None, 40.7)]
+    second = [(noon, None, 40.7), (None, None, 40.7), (noon, noon, 40.7), (noon + dt.timedelta(1), None, 40.7)]
+    schema = "started_at timestamp, ended_at timestamp, start_lat double"
+    assert warehouse.append_new(spark, table, stage(spark.createDataFrame(first, schema))) == 2
+    assert warehouse.append_new(spark, table, stage(spark.createDataFrame(second, schema))) == 2
+
+
 def test_request_replay_resumes_after_stop(spark, sf_odd, scratch_dir):
     legacy, modern = read_trip_tables(spark, sf_odd)
     root = os.path.join(scratch_dir, "lake")
