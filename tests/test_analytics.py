@@ -11,7 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_rows
-from tripkit.operators import graph
+from tripkit.operators import graph, models
 from tripkit.plans import analytics as an
 from tripkit.plans.shared_sql import LOADED_TRIPS_SQL
 
@@ -176,6 +176,25 @@ def test_zones_assign_nearest_center(spark, sf_small):
         assert dist[r["zone"]] <= min(dist.values()) + 1e-12
 
 
+def test_training_rows_leave_the_partitions_of_the_files(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, data: seen.append(data.rdd.getNumPartitions()))
+    trips = spark.range(20_000, numPartitions=1).selectExpr(
+        "timestamp_seconds(1560000000 + id * 60) AS started_at", "40.7 + id / 1e6 AS start_lat", "-73.9D AS start_lng", "40.7D AS end_lat",
+        "-73.9 - id / 1e6 AS end_lng", "'A' AS start_station_name", "'B' AS end_station_name", "'Customer' AS usertype",
+        "1980 AS birth_year", "1 AS gender", "id AS tripduration",
+    )
+    settings = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    for setting in settings:
+        spark.conf.set(setting, "64k")
+    try:
+        models.fit_duration_model(trips)
+    finally:
+        for setting in settings:
+            spark.conf.unset(setting)
+    assert seen[0] > 4
+
+
 def test_duration_model_beats_median(spark, sf_odd):
     scored = an.trip_duration_model(spark, sf_odd)
     rows = _fact_values(
