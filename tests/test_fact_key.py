@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tripkit.operators.fact import fact_rows, stage
+from tripkit.operators.fact import dedupe_repeated, dedupe_staged, fact_rows, repeated_keys, stage
 from tripkit.schemas import LAKE
 
 
@@ -50,6 +50,20 @@ def test_cheap_key_matches_md5_key(spark):
     assert sum(1 for r in got if r[4] == "P") == 1
 
 
+def test_only_rows_with_repeated_keys_move(spark):
+    noon = "timestamp'2019-07-01 12:00:00'"
+    # Made-up trips: every tenth has the key of one other, 100 all have the same key.
+    starts = f"CASE WHEN id >= 900 THEN {noon} WHEN id % 10 = 1 THEN {noon} + make_interval(0, 0, 0, 0, 0, 0, id - 1) ELSE {noon} + make_interval(0, 0, 0, 0, 0, 0, id) END"
+    trips = spark.range(1000, numPartitions=4).selectExpr(f"{starts} AS started_at", f"{noon} AS ended_at", "40.7D AS start_lat", "id AS birth_year")
+    staged = stage(trips)
+    at = F.spark_partition_id().alias("partition")
+    one_each = dedupe_repeated(staged, repeated_keys(staged))
+    assert Counter(map(tuple, one_each.collect())) == Counter(map(tuple, dedupe_staged(staged).collect()))
+    lay = {r.birth_year: r.partition for r in staged.select("birth_year", at).collect()}
+    single = [r for r in one_each.select("birth_year", at).collect() if 10 < r.birth_year < 900 and r.birth_year % 10 > 1]
+    assert len(single) > 700 and all(r.partition == lay[r.birth_year] for r in single)
+
+
 def test_hot_key_with_skew_handling(spark):
     # Made-up rows: one key holds a third of all rows, delivered in two batches.
     hot = dt.datetime(2019, 7, 1, 8, 0)
